@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postsift.functions import text as T
 from postsift.functions.labels import event_key, remap_labels
 from postsift.operators.lexicon import process_tokens
-from postsift.session import table_name
+from postsift.session import publish_version, state_path
 from postsift.sources.tables import (
     read_lemma_exceptions,
     read_lemma_lexicon,
@@ -68,13 +68,16 @@ def prepared_posts(spark: SparkSession, data_dir: str, posts: DataFrame | None =
 
 
 def publish_cleaned_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write both splits with clean_text as a catalog table partitioned by split.
+    """Publish both splits with clean_text as a Parquet table partitioned by split.
 
-    A rerun replaces the table.  Returns the written table.
+    Each run writes a new version folder under the shared checkpoint folder and
+    returns it; readers take the newest version, so a rerun replaces the table
+    without appending twice, and no earlier files are deleted.
     """
-    name = table_name("cleaned_posts", data_dir)
-    prepared_posts(spark, data_dir).write.mode("overwrite").partitionBy("split").format("parquet").saveAsTable(name)
-    return spark.table(name).select("split", "line_no", "post_id", "event", "label", "clean_text")
+    base = state_path(spark, "tables", "cleaned_posts", data_dir)
+    return publish_version(prepared_posts(spark, data_dir), base, ["split"]).select(
+        "split", "line_no", "post_id", "event", "label", "clean_text"
+    )
 
 
 def cleaned_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

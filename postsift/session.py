@@ -8,8 +8,10 @@ the session and never picks a machine-local folder on its own.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every postsift job expects: adaptive execution re-plans joins and
 # shuffles at run time (broadcast of small sides, skew splits, coalescing).
@@ -72,3 +74,18 @@ def table_name(name: str, source: str) -> str:
     """Catalog name for a job's output table over one input location."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return f"{name}_{digest}"
+
+
+def publish_version(df: DataFrame, base: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version folder under ``base`` and return it read back.
+
+    Versions are named by write time and a random suffix; the newest version is
+    the table.  Nothing already under ``base`` is touched.
+    """
+    version = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    path = f"{base}/version={version}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
