@@ -39,8 +39,10 @@ TOKEN = rf"[^{SPACE}]+"
 SPACE_RUN = rf"[{SPACE}]+"
 # A vectoriser term: two or more word characters.
 TERM = rf"[{WORD}]{{2,}}"
-# A run of Unicode letters (used for language n-grams).
-LETTER_RUN = r"\p{L}+"
+# Unicode letters (used for language n-grams).
+LETTER = r"\p{L}"
+# Any two adjacent characters of space-padded pieces, one space at most (character bigrams).
+PADDED_BIGRAM = r"(?=([^ ][^ ]|[^ ] | [^ ]))"
 
 # Emoji blocks: emoticons, symbols and pictographs, transport and map, flags.
 EMOJI_RANGES = r"\x{1F600}-\x{1F64F}\x{1F300}-\x{1F5FF}\x{1F680}-\x{1F6FF}\x{1F1E0}-\x{1F1FF}"

@@ -170,16 +170,10 @@ def drop_words(tokens: Column, words: Sequence[str]) -> Column:
 def char_bigrams(col: Column | str) -> Column:
     """Character bigrams inside space-padded, lower-cased white-space pieces.
 
-    'ab c' gives ' a', 'ab', 'b ', ' c', 'c '.  Null text gives null.
+    'ab c' gives ' a', 'ab', 'b ', ' c', 'c '.  The text is lower-cased, its
+    white-space runs become single spaces and it is padded with a space on
+    each side; every two adjacent characters except two spaces are then the
+    bigrams, taken in one regular-expression pass.  Null text gives null.
     """
-    pieces = tokenize(F.lower(_col(col)))
-    padded = F.transform(pieces, lambda p: F.concat(F.lit(" "), p, F.lit(" ")))
-    return F.flatten(
-        F.transform(
-            padded,
-            lambda p: F.transform(
-                F.sequence(F.lit(1), F.length(p) - 1),
-                lambda i: F.substring(p, i, 2),
-            ),
-        )
-    )
+    padded = F.concat(F.lit(" "), normalize_whitespace(F.lower(_col(col))), F.lit(" "))
+    return F.regexp_extract_all(padded, F.lit(P.PADDED_BIGRAM), 1)

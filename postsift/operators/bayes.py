@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.operators.features import explode_vectors
+from postsift.session import materialize
 
 
 @dataclass
@@ -60,7 +61,7 @@ def fit_multinomial_nb(
         totals, on="label", how="left"
     )
     coef = F.log((F.coalesce("s", F.lit(0.0)) + alpha) / (F.coalesce("total", F.lit(0.0)) + F.lit(alpha) * v))
-    return LinearModel(bias, grid.select("label", "term", coef.alias("coef")))
+    return LinearModel(materialize(bias), materialize(grid.select("label", "term", coef.alias("coef"))))
 
 
 def fit_bernoulli_nb(
@@ -88,7 +89,7 @@ def fit_bernoulli_nb(
         "label", (F.log(F.col("n_c") / n) + F.coalesce("absent", F.lit(0.0))).alias("bias")
     )
     coefs = per_term.select("label", "term", (F.log(F.col("p")) - F.log(1 - F.col("p"))).alias("coef"))
-    return LinearModel(bias, coefs)
+    return LinearModel(materialize(bias), materialize(coefs))
 
 
 def model_table(model: LinearModel) -> DataFrame:
@@ -120,11 +121,14 @@ def predict(
     key: Sequence[str],
     decimals: int = 9,
     out: str = "prediction",
+    empty_label: str | None = None,
 ) -> DataFrame:
     """Add ``out`` to every row of ``docs``: the class with the highest score.
 
     score(c) = bias(c) + sum_t x_t coef(c,t).  Scores are rounded to
     ``decimals`` before the arg-max; ties go to the alphabetically first class.
+    With ``empty_label``, rows without any known feature get that label
+    instead of the class with the largest bias.
     """
     labels, biases = class_parameters(model)
     per_term = model.coefs.groupBy("term").agg(
@@ -146,4 +150,7 @@ def predict(
     totals = F.zip_with(F.array(*[F.lit(b) for b in biases]), F.col("_s"), lambda b, s: b + s)
     ranked = F.transform(totals, lambda t, i: F.struct(F.round(t, decimals).alias("score"), (-i).alias("neg_i")))
     best = F.array_max(ranked)["neg_i"]
-    return scored.withColumn(out, F.get(F.array(*[F.lit(x) for x in labels]), -best)).drop("_c", "_s")
+    choice = F.get(F.array(*[F.lit(x) for x in labels]), -best)
+    if empty_label is not None:
+        choice = F.when(F.col("_c").isNull(), F.lit(empty_label)).otherwise(choice)
+    return scored.withColumn(out, choice).drop("_c", "_s")

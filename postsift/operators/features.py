@@ -1,8 +1,7 @@
 """Feature extraction: vectoriser terms, TF-IDF, raw counts and character bigrams.
 
-A document is one row with a term array.  Term counts are taken inside each
-row (sort, then run lengths), so only distinct (document, term) pairs are
-exploded.  The vocabulary is a DataFrame joined on ``term``: the optimizer
+A document is one row with a term array.  Term counts come from an exploded
+hash aggregate whose map-side step counts each document's terms in place.  The vocabulary is a DataFrame joined on ``term``: the optimizer
 broadcasts it when it is small and uses a skew-aware shuffle join otherwise.
 Sparse vectors are ``array<struct<term string, weight double>>`` columns.
 """
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from postsift.functions import text as T
 from postsift.operators.lexicon import process_tokens
+from postsift.session import materialize
 
 VECTOR_TYPE = "array<struct<term:string,weight:double>>"
 
@@ -36,27 +36,6 @@ def english_stop_words(stop_words: DataFrame) -> DataFrame:
     return stop_words.where(F.col("lang") == "english").select("word")
 
 
-def term_counts(terms: Column) -> Column:
-    """array<struct<term, count>> of the distinct terms of an array, in sorted order.
-
-    The array is sorted once and run starts give the counts, so the cost is
-    O(k log k) in the row length and very long posts stay cheap.  Every lambda
-    refers only to its own arguments: a lambda that referred to a computed
-    per-row value would re-evaluate it for every element.
-    """
-    s = F.array_sort(F.coalesce(terms, F.array().cast("array<string>")))
-    n = F.size(s)
-    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
-    flags = F.zip_with(s, prev, lambda a, b: b.isNull() | (a != b))
-    starts = F.filter(F.transform(flags, lambda f, i: F.when(f, i).otherwise(-1)), lambda i: i >= 0)
-    firsts = F.filter(F.zip_with(s, flags, lambda t, f: F.when(f, t)), lambda t: t.isNotNull())
-    nexts = F.concat(F.slice(starts, 2, F.greatest(F.size(starts) - 1, F.lit(0))), F.array(n))
-    counts = F.zip_with(starts, nexts, lambda a, b: (b - a).cast("bigint"))
-    return F.when(n == 0, F.array().cast("array<struct<term:string,count:bigint>>")).otherwise(
-        F.zip_with(firsts, counts, lambda t, c: F.struct(t.alias("term"), c.alias("count")))
-    )
-
-
 def document_frequencies(docs: DataFrame, terms: str) -> DataFrame:
     """(term, df): documents containing each term at least once."""
     return (
@@ -75,16 +54,23 @@ def fit_idf(docs: DataFrame, terms: str, max_df: float | None = None) -> DataFra
     n = docs.select(F.count(F.lit(1))).scalar()
     dfs = document_frequencies(docs, terms)
     kept = F.lit(True) if max_df is None else (F.col("df") <= F.lit(max_df) * n)
-    return dfs.select(
+    return materialize(dfs.select(
         "term",
         "df",
         kept.alias("kept"),
         (F.log((F.lit(1) + n) / (F.lit(1) + F.col("df"))) + F.lit(1.0)).alias("idf"),
-    )
+    ))
 
 
 def _exploded_counts(docs: DataFrame, key: Sequence[str], terms: str) -> DataFrame:
-    return docs.select(*key, F.inline(term_counts(F.col(terms))))
+    """(key..., term, count) for the distinct terms of each document.
+
+    An exploded, code-generated hash aggregate: its map-side step counts each
+    document's terms inside the task that read it, so only distinct
+    (document, term) pairs are shuffled.
+    """
+    exploded = docs.select(*key, F.explode(terms).alias("term"))
+    return exploded.groupBy(*key, "term").agg(F.count(F.lit(1)).alias("count"))
 
 
 def tfidf_vectors(docs: DataFrame, key: Sequence[str], terms: str, vocab: DataFrame, out: str = "features") -> DataFrame:

@@ -89,3 +89,14 @@ def publish_version(df: DataFrame, base: str, partition_by: list[str] | None = N
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for fitted tables (vocabularies, model weights, profiles) that later
+    steps read several times.  The data goes to the shared folder named by
+    ``spark.checkpoint.dir``, so a lost executor does not force a refit.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -36,7 +36,6 @@ def test_job_matches_reference_sql(spark, request, folder, job, sql):
 
 def test_analyze_words_example(spark):
     df = spark.createDataFrame([("A café, I.B.M. x_y 42 it's",), (None,)], "text string")
-    got = [r[0] for r in df.select(FX.analyze_words_column("text")).collect()] if hasattr(FX, "analyze_words_column") else None
     from postsift.functions.text import analyze_words
 
     got = [r[0] for r in df.select(analyze_words("text")).collect()]
@@ -49,14 +48,6 @@ def test_char_bigrams_example(spark):
     assert got == [[" a", "ab", "b ", " c", "c "], [], []]
 
 
-def test_term_counts_long_and_empty(spark):
-    terms = ["b", "a", "b", "c", "a", "b"] * 500
-    df = spark.createDataFrame([(terms,), ([],), (None,)], "t array<string>")
-    got = [r[0] for r in df.select(FX.term_counts(F.col("t"))).collect()]
-    assert [tuple(x) for x in got[0]] == [("a", 1000), ("b", 1500), ("c", 500)]
-    assert got[1] == [] and got[2] == []
-
-
 def test_worked_tfidf_and_naive_bayes(spark):
     """Five training rows and three test rows with max_df 0.4, worked by hand."""
     rows = [
