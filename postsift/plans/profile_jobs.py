@@ -11,6 +11,7 @@ from postsift.functions import retweets as R
 from postsift.functions.labels import event_key, remap_labels
 from postsift.operators import profile as A
 from postsift.operators import rows as W
+from postsift.operators import sketches as SK
 from postsift.sources.tables import POST_COLUMNS, SPLIT_TABLES, read_posts, read_splits
 
 
@@ -127,6 +128,22 @@ def retweet_share_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approx_distinct_posts_per_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct post ids per (split, event); small groups exact."""
+    posts = with_event_rows(spark, data_dir)
+    return SK.approx_distinct(posts, ("split", "event"), "post_id", "posts")
+
+
+def with_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts = read_splits(spark, data_dir).where(F.col("image_ids").isNotNull())
+    return posts.select("split", event_key("image_ids").alias("event"), "post_id")
+
+
+def approx_top_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most repeated training texts (at least 0.5% of rows), up to 20, with their counts."""
+    return SK.heavy_hitters(read_posts(spark, data_dir, "train"), "text", 0.005, 20)
+
+
 # Reference SQL (DuckDB) for the jobs above.
 _EVENT = "split_part(image_ids, '_', 1)"
 _SPLITS = "(SELECT 'train' AS split, * FROM train_posts UNION ALL SELECT 'test' AS split, * FROM test_posts)"

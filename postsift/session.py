@@ -50,12 +50,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Raises when the session has none, since a job must not fall back to a
     folder that only one machine can see.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if not path and current:
+        # setCheckpointDir() adds a per-application folder; state must outlive the application.
+        path = current.rstrip("/").rsplit("/", 1)[0]
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    if not spark.sparkContext.getCheckpointDir():
+    if not current:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 

@@ -30,12 +30,13 @@ def spark():
         extra_conf={
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.driver.memory": "4g",
+            "spark.checkpoint.dir": f"{scratch}/checkpoints",
+            "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield session
     session.stop()
 
