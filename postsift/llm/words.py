@@ -18,7 +18,7 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
 # Bytes of text hashed in one go; longer batches are cut between documents.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
