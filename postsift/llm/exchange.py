@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 PART_BYTES = 8 << 20
 
 
-def part_count(texts: DataFrame, text: str) -> int:
-    """How many parts keep each near the intended size."""
+def part_count(texts: DataFrame, text: str, each: int = PART_BYTES) -> int:
+    """How many parts hold about ``each`` bytes of text."""
     size = texts.select(F.sum(F.octet_length(text))).first()[0]
-    return max(1, math.ceil((size or 0) / PART_BYTES))
+    return max(1, math.ceil((size or 0) / each))
 
 
 def lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:

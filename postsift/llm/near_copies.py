@@ -34,6 +34,9 @@ SHINGLE = 3
 RATIO = 19
 # Shingles in a group that one task compares.
 GROUP_SHINGLES = 1_000_000
+# Text whose signatures are compared in one bucket.  Near copies share many signatures
+# and are found once per bucket, so large buckets name each pair fewer times.
+BUCKET_BYTES = 64 << 20
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +143,7 @@ def possible_links(texts: DataFrame) -> DataFrame:
     edges = band_edges(int(max(counts, default=1) * 1.1) + 1)
     near = [sum(n for size, n in counts.items() if a * 0.9 <= size <= b) for a, b in zip(edges, edges[1:], strict=False)]
     allotted = np.array([allot_segments(int(b) - 1, n) for b, n in zip(edges[1:], near, strict=True)] + [(1, 0)])
-    buckets = part_count(texts, "text")
+    buckets = part_count(texts, "text", BUCKET_BYTES)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
