@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from postsift.llm.exchange import among, lists, part_count, received, send, senders
 from postsift.llm.lattice import Lattice
-from postsift.llm.tables import read_documents, words_of
+from postsift.llm.tables import read_documents, tokenizer_model, words_of
 from postsift.llm.words import cut_words, hash_spans, slices, utf8_column
 from postsift.session import materialize
 
@@ -207,9 +207,9 @@ def score_texts(
     )
 
 
-def document_likelihood(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+def document_likelihood(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Log10 probability of every document; a tenth of them is held out of training."""
     training = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 != 0
-    scored = score_texts(read_documents(spark, data_dir), training, model_path)
+    scored = score_texts(read_documents(spark, data_dir), training, tokenizer_model(model_path))
     counts = ["n_tokens", "n_known", "train_tokens"]
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), *counts, "base_score", "score")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +33,8 @@ def small_side(df: DataFrame) -> DataFrame:
     """
     stored = materialize(df)
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
+def tokenizer_model(path: str | None = None) -> str:
+    """A SentencePiece model: the given file, or the one in the folder that TOKENIZER_DIR names."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from postsift.llm.tables import read_documents
+from postsift.llm.tables import read_documents, tokenizer_model
 
 BLANK = "▁"
 TOKEN_LIMIT = 4096
@@ -106,7 +106,7 @@ def count_tokens(df: DataFrame, model_path: str, key: str = "doc_id", text: str
     return counted.withColumnRenamed("key", key)
 
 
-def document_tokens(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+def document_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Tokens of every document, and whether they are more than a training sequence holds."""
-    counted = count_tokens(read_documents(spark, data_dir), model_path)
+    counted = count_tokens(read_documents(spark, data_dir), tokenizer_model(model_path))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
