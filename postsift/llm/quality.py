@@ -176,8 +176,8 @@ def fit_rules(voted: DataFrame, rules: list[str], rounds: int = 20) -> RuleModel
             break
 
         def share(right: float | None, of: float | None, least: float) -> float:
-            # One vote at the starting accuracy, so that unused rules stay there.
-            return round(min(0.99, max(least, ((right or 0) + 0.8) / ((of or 0) + 1))), 6)
+            # A hundredth of a vote at the starting accuracy: unused rules stay there.
+            return round(min(0.99, max(least, ((right or 0) + 0.008) / ((of or 0) + 0.01))), 6)
 
         if_good = {r: share(row[f"{r}_good_right"], row[f"{r}_good"], 0.5) for r in rules}
         if_bad = {r: share(row[f"{r}_bad_right"], row[f"{r}_bad"], 1 - if_good[r]) for r in rules}
