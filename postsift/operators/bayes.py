@@ -138,19 +138,15 @@ def predict(
         explode_vectors(vectors, key)
         .join(per_term, on="term")
         .groupBy(*key)
-        .agg(F.collect_list(F.struct("weight", "coefs")).alias("_c"))
+        .agg(F.array(*[F.sum(F.col("weight") * F.get("coefs", F.lit(i))) for i in range(len(labels))]).alias("_c"))
     )
-    zero = F.array(*[F.lit(0.0) for _ in labels])
-    sums = F.aggregate(
-        F.coalesce(F.col("_c"), F.array().cast("array<struct<weight:double,coefs:array<double>>>")),
-        zero,
-        lambda acc, e: F.zip_with(acc, e["coefs"], lambda a, b: a + e["weight"] * b),
+    scored = docs.join(contrib, on=list(key), how="left")
+    totals = F.array(
+        *[F.lit(bias) + F.coalesce(F.get("_c", F.lit(i)), F.lit(0.0)) for i, bias in enumerate(biases)]
     )
-    scored = docs.join(contrib, on=list(key), how="left").withColumn("_s", sums)
-    totals = F.zip_with(F.array(*[F.lit(b) for b in biases]), F.col("_s"), lambda b, s: b + s)
     ranked = F.transform(totals, lambda t, i: F.struct(F.round(t, decimals).alias("score"), (-i).alias("neg_i")))
     best = F.array_max(ranked)["neg_i"]
     choice = F.get(F.array(*[F.lit(x) for x in labels]), -best)
     if empty_label is not None:
         choice = F.when(F.col("_c").isNull(), F.lit(empty_label)).otherwise(choice)
-    return scored.withColumn(out, choice).drop("_c", "_s")
+    return scored.withColumn(out, choice).drop("_c")

@@ -63,15 +63,18 @@ def describe_strings(df: DataFrame, table_name: str, columns: list[str] | None =
     ).select("p.column_name", "p.value")
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     top = F.min(F.when(F.col("value").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("value"))))
-    return per_value.groupBy("column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("non_null"),
+    described = per_value.groupBy("column_name").agg(
+        F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("non_null"),
         F.count("value").alias("distinct_values"),
         top.alias("top"),
-    ).select(
+    )
+    # An empty table still has its columns.
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    return names.join(described, "column_name", "left").select(
         F.lit(table_name).alias("table_name"),
         "column_name",
-        "non_null",
-        "distinct_values",
+        F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"),
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"),
         F.col("top.value").alias("top"),
         F.coalesce(-F.col("top.neg"), F.lit(0)).cast("bigint").alias("freq"),
     )

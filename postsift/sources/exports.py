@@ -224,7 +224,9 @@ def parse_records(records: DataFrame) -> DataFrame:
     tweet_id, text, user_id, image_ids, username, stamp, label = [_value(c) for c in fld]
     ts_match = F.regexp_extract(stamp, TIMESTAMP_FORM, 2)
     year = F.regexp_extract(stamp, TIMESTAMP_FORM, 3)
-    posted = F.try_to_timestamp(F.concat_ws(" ", ts_match, year), F.lit("MMM dd HH:mm:ss yyyy"))
+    posted = F.try_to_timestamp(
+        F.concat_ws(" ", ts_match, year, F.lit("+0000")), F.lit("MMM dd HH:mm:ss yyyy Z")
+    )
     id_ok = tweet_id.isNotNull() & tweet_id.rlike(DECIMAL) & tweet_id.try_cast("bigint").isNotNull()
     user_ok = user_id.isNull() | (user_id.rlike(DECIMAL) & user_id.try_cast("bigint").isNotNull())
     ts_ok = stamp.isNull() | ((ts_match != "") & posted.isNotNull())
