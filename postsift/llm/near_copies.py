@@ -155,6 +155,8 @@ def possible_links(texts: DataFrame) -> DataFrame:
             pair = mix(mix(tied[0].astype(np.uint64)) + tied[1].astype(np.uint64))
             marks = np.concatenate([found[order][new], pair, pair])
             keys = np.concatenate([first[new], tied[0], tied[1]])
+            packed = np.argsort(keys, kind="stable")  # like keys side by side pack well
+            marks, keys = marks[packed], keys[packed]
             bucket = ((marks >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
             used, columns = send(bucket, buckets, marks.view(np.int64), keys)
             yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *columns], ["bucket", "marks", "keys"])
@@ -245,13 +247,17 @@ def _split(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     return links, materialize(smaller.join(open_groups, "group").select("group", "key", "n", "tokens"))
 
 
-def link_groups(groups: DataFrame, most: int = GROUP_SHINGLES) -> DataFrame:
-    """Pairs ``a``, ``b`` that connect exactly the linked members of each group (group, key, n, tokens)."""
+def link_groups(groups: DataFrame, sizes: DataFrame, most: int = GROUP_SHINGLES) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect exactly the linked members of each group (group, key, n, tokens).
+
+    ``sizes`` has the ``shingles`` and ``members`` of each group.  The sets are
+    stored only if some group is too large for one task.
+    """
     links = None
     while True:
-        sizes = groups.groupBy("group").agg(F.sum(F.size("tokens")).alias("shingles"), F.count("*").alias("members"))
         large = materialize(sizes.where((F.col("shingles") > most) & (F.col("members") > 2)).select("group"))
         any_large = not large.isEmpty()
+        groups = materialize(groups) if any_large and links is None else groups
         small = groups.join(large, "group", "left_anti") if any_large else groups
         found = small.groupBy("group").applyInArrow(_compare, "a long, b long")
         links = found if links is None else links.union(found)
@@ -259,6 +265,7 @@ def link_groups(groups: DataFrame, most: int = GROUP_SHINGLES) -> DataFrame:
             return links
         more, groups = _split(groups.join(large, "group"))
         links = links.union(more)
+        sizes = groups.groupBy("group").agg(F.sum(F.size("tokens")).alias("shingles"), F.count("*").alias("members"))
 
 
 def near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", most: int = GROUP_SHINGLES) -> DataFrame:
@@ -281,10 +288,13 @@ def near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", most: in
 
     sets = materialize(texts.mapInArrow(describe, "key long, n long, d1 long, d2 long"))
     usable = sets.where("key IS NOT NULL AND n > 0")
-    classes = materialize(usable.groupBy("d1", "d2").agg(F.min("key").alias("first"), F.count("*").alias("copies")))
+    classes = materialize(usable.groupBy("d1", "d2").agg(F.min("key").alias("first"), F.min("n").alias("n")))
     known = texts.where("key IS NOT NULL AND text IS NOT NULL")
     groups = connected_components(possible_links(known))
-    members = groups.join(classes, F.col("node") == F.col("first")).select("node", "component")
+    members = groups.join(classes, F.col("node") == F.col("first")).select("node", "component", "n")
+    sizes = members.groupBy(F.col("component").alias("group")).agg(
+        F.sum("n").alias("shingles"), F.count("*").alias("members")
+    )
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -295,8 +305,8 @@ def near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", most: in
             )
 
     gathered = known.join(members, F.col("key") == F.col("node")).select(F.col("component").alias("group"), "key", "text")
-    gathered = materialize(gathered.mapInArrow(list_shingles, "group long, key long, n long, tokens array<long>"))
-    linked = connected_components(link_groups(gathered, most))
+    gathered = gathered.mapInArrow(list_shingles, "group long, key long, n long, tokens array<long>")
+    linked = connected_components(link_groups(gathered, sizes, most))
     # Stored, so that Spark can split the rows of a text with very many copies in the join.
     named = materialize(
         classes.join(linked, F.col("first") == F.col("node"), "left").select(
