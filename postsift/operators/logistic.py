@@ -1,0 +1,167 @@
+"""Logistic regression with C chosen by cross-validation, one task per fold.
+
+The model is fitted on at most ``max_rows`` labelled rows, those with the smallest
+hash of their key, so that a task can hold them; smaller tables are used whole.
+Each task solves for all values of C in turn by Newton steps, starting from the
+solution before, until the gradient is next to nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postsift.operators.bayes import LinearModel
+from postsift.operators.linear import stratified_folds
+from postsift.session import materialize
+
+# Labelled rows that a fit uses at most.
+MAX_ROWS = 200_000
+
+
+@dataclass
+class Examples:
+    """Sparse rows: value ``value[i]`` of term ``term[i]`` in row ``row[i]``, and each row's class."""
+
+    row: np.ndarray
+    term: np.ndarray
+    value: np.ndarray
+    terms: int
+    y: np.ndarray
+    classes: int
+
+    def part(self, chosen: np.ndarray) -> Examples:
+        inside = chosen[self.row]
+        place = np.cumsum(chosen) - 1
+        return Examples(
+            place[self.row[inside]], self.term[inside], self.value[inside], self.terms, self.y[chosen], self.classes
+        )
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        """Score per row and class; of two classes, the second one always scores 0."""
+        own = [np.bincount(self.row, self.value * w[self.term], len(self.y)) + w[-1] for w in weights]
+        return np.array(own + [np.zeros(len(self.y))] * (self.classes == 2))
+
+    def gather(self, by_row: np.ndarray) -> np.ndarray:
+        return np.array([np.append(np.bincount(self.term, self.value * r[self.row], self.terms), r.sum()) for r in by_row])
+
+
+def _solve(curve, target: np.ndarray, near: float) -> np.ndarray:
+    """Conjugate gradients for ``curve(x) = target`` until the rest is below ``near``."""
+    x, rest = np.zeros_like(target), target.copy()
+    way, size = rest.copy(), (target**2).sum()
+    for _ in range(target.size):
+        if size <= near**2:
+            break
+        bent = curve(way)
+        along = (way * bent).sum()
+        if along <= 0:
+            break
+        x += size / along * way
+        rest -= size / along * bent
+        size, before = (rest**2).sum(), size
+        way = rest + size / before * way
+    return x if x.any() else target
+
+
+def fit_weights(data: Examples, c: float, max_iter: int, start: np.ndarray | None = None, tol: float = 1e-6) -> np.ndarray:
+    """Weights per class and term, the intercept last, that minimise C x total log-loss + |w|^2 / 2."""
+    free = 1 if data.classes == 2 else data.classes
+    w = np.zeros((free, data.terms + 1)) if start is None else start
+    shrunk = np.append(np.ones(data.terms), 0.0)
+    hit = (np.arange(free)[:, None] == data.y).astype(float)
+
+    def loss(w: np.ndarray, z: np.ndarray) -> float:
+        return c * (np.logaddexp.reduce(z) - z[data.y, np.arange(len(data.y))]).sum() + (w**2 * shrunk).sum() / 2
+
+    z = data.scores(w)
+    for _ in range(max_iter):
+        p = np.exp(z - np.logaddexp.reduce(z))[:free]
+        slope = c * data.gather(p - hit) + shrunk * w
+        size = np.sqrt((slope**2).sum())
+        if size <= tol * max(1.0, c * len(data.y)):
+            break
+
+        def curve(v: np.ndarray, p: np.ndarray = p) -> np.ndarray:
+            moved = p * data.scores(v)[:free]
+            return c * data.gather(moved - p * moved.sum(0)) + shrunk * v
+
+        step = _solve(curve, -slope, 0.1 * size)
+        now, gain, length = loss(w, z), (slope * step).sum(), 1.0
+        dz = data.scores(step)
+        while loss(w + length * step, z + length * dz) > now + 1e-4 * length * gain and length > 1e-10:
+            length /= 2
+        if length <= 1e-10:  # no further gain within floating-point precision
+            break
+        w, z = w + length * step, z + length * dz
+    return w
+
+
+@dataclass
+class CvResult:
+    cs: list[float]
+    mean_accuracy: list[float]
+    chosen_c: float
+    model: LinearModel
+
+
+def logistic_cv(
+    rows: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    cs: Sequence[float],
+    max_iter: int = 7500,
+    key: str = "line_no",
+    max_rows: int = MAX_ROWS,
+) -> CvResult:
+    """Fit on ``rows`` (key, label) and their ``vectors`` (key, features).
+
+    C is the value with the best mean accuracy over ``k`` stratified folds, ties going
+    to the smaller one; the model is then fitted on all folds together.
+    """
+    spark = rows.sparkSession
+    used = materialize(rows.select(key, "label").orderBy(F.xxhash64(key), key).limit(max_rows))
+    table = stratified_folds(used, k, order=key).join(vectors, key, "left").select(
+        key, "label", "fold", F.col("features.term").alias("terms"), F.col("features.weight").alias("weights")
+    )
+    local = table.toPandas().sort_values(key, kind="stable")
+    if local.empty:
+        raise ValueError("no labelled training rows")
+    labels, y = np.unique(local["label"].to_numpy(str), return_inverse=True)
+    found = [t if t is not None else [] for t in local["terms"]]
+    lengths = [len(t) for t in found]
+    names, term = np.unique(np.array([t for ts in found for t in ts], object), return_inverse=True)
+    value = np.array([v for vs in local["weights"] if vs is not None for v in vs], float)
+    data = Examples(np.repeat(np.arange(len(y)), lengths), term, value, len(names), y, len(labels))
+    fold, cs = local["fold"].to_numpy(), sorted(cs)
+    shared = spark.sparkContext.broadcast((data, fold))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        data, fold = shared.value
+        for out in (i for batch in batches for i in batch["id"]):
+            train, held, w = data.part(fold != out), data.part(fold == out), None
+            for j, c in enumerate(cs if len(held.y) and len(train.y) else []):
+                w = fit_weights(train, c, max_iter, w)
+                yield pd.DataFrame({"j": [j], "accuracy": [(held.scores(w).argmax(0) == held.y).mean()]})
+
+    def refit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        data, _ = shared.value
+        for c in (c for batch in batches for c in batch["c"]):
+            w = fit_weights(data, c, max_iter)
+            w = np.concatenate([w, np.zeros((len(labels) - len(w), w.shape[1]))])
+            for label, own in zip(labels, w, strict=True):
+                yield pd.DataFrame({"label": label, "term": [*names, None], "coef": own})
+
+    scored = spark.range(0, k, 1, k).mapInPandas(score, "j int, accuracy double").groupBy("j").agg(F.avg("accuracy"))
+    means = dict(scored.collect())
+    mean = [means.get(j, 0.0) for j in range(len(cs))]
+    best = max(range(len(cs)), key=lambda j: (round(mean[j], 12), -j))
+    fitted = spark.createDataFrame([(cs[best],)], "c double").mapInPandas(refit, "label string, term string, coef double")
+    fitted = materialize(fitted)
+    bias = fitted.where("term IS NULL").select("label", F.col("coef").alias("bias"))
+    return CvResult(cs, mean, cs[best], LinearModel(bias, fitted.where("term IS NOT NULL")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postsift.session import materialize, publish_version, state_path
+from postsift.session import materialize, publish, state_path
 from postsift.sources import exports as EX
 from postsift.sources.tables import read_export_lines
 
@@ -17,12 +17,12 @@ def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_post_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse export lines; publish valid records (partitioned by split) and the quarantine.
 
-    Both tables are written as new versions, so a rerun never appends twice.
+    A rerun replaces both tables.
     Returns the valid records.
     """
     parsed = parsed_exports(spark, data_dir)
-    publish_version(EX.quarantined_records(parsed), state_path(spark, "tables", "quarantined_exports", data_dir))
-    return publish_version(EX.valid_records(parsed), state_path(spark, "tables", "post_records", data_dir), ["split"]).select(
+    publish(EX.quarantined_records(parsed), state_path(spark, "tables", "quarantined_exports", data_dir))
+    return publish(EX.valid_records(parsed), state_path(spark, "tables", "post_records", data_dir), ["split"]).select(
         *EX.VALID_COLUMNS
     )
 
@@ -30,6 +30,6 @@ def ingest_post_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid export records with the first failing rule, published as their own table."""
     parsed = parsed_exports(spark, data_dir)
-    return publish_version(EX.quarantined_records(parsed), state_path(spark, "tables", "quarantined_exports", data_dir)).select(
+    return publish(EX.quarantined_records(parsed), state_path(spark, "tables", "quarantined_exports", data_dir)).select(
         "file_name", "line_in_file", "reason", "raw"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postsift.functions import text as T
 from postsift.functions.labels import event_key, remap_labels
 from postsift.operators.lexicon import process_tokens
-from postsift.session import publish_version, state_path
+from postsift.session import publish, state_path
 from postsift.sources.tables import (
     read_lemma_exceptions,
     read_lemma_lexicon,
@@ -70,12 +70,11 @@ def prepared_posts(spark: SparkSession, data_dir: str, posts: DataFrame | None =
 def publish_cleaned_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both splits with clean_text as a Parquet table partitioned by split.
 
-    Each run writes a new version folder under the shared checkpoint folder and
-    returns it; readers take the newest version, so a rerun replaces the table
-    without appending twice, and no earlier files are deleted.
+    The table is under the shared checkpoint folder; a rerun replaces it for everyone
+    who reads it with ``read_published``.
     """
     base = state_path(spark, "tables", "cleaned_posts", data_dir)
-    return publish_version(prepared_posts(spark, data_dir), base, ["split"]).select(
+    return publish(prepared_posts(spark, data_dir), base, ["split"]).select(
         "split", "line_no", "post_id", "event", "label", "clean_text"
     )
 

@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every postsift job expects: adaptive execution re-plans joins and
 # shuffles at run time (broadcast of small sides, skew splits, coalescing).
@@ -74,25 +75,24 @@ def state_path(spark: SparkSession, kind: str, name: str, source: str) -> str:
     return f"{checkpoint_dir(spark)}/postsift/{kind}/{name}-{digest}"
 
 
-def table_name(name: str, source: str) -> str:
-    """Catalog name for a job's output table over one input location."""
-    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{name}_{digest}"
+def publish(df: DataFrame, base: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at ``base`` by ``df`` and return it read back.
 
+    The rows go to a folder of their own; only when they are complete does a line in
+    the table's log name it.  Readers use the folder named last, so a run that stops
+    halfway changes nothing for them and a rerun adds no row twice.
+    """
+    spark = df.sparkSession
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.partitionBy(*partition_by or []).parquet(f"{base}/versions/{version}")
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(f"{base}/log")
+    return read_published(spark, base)
 
-def publish_version(df: DataFrame, base: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new version folder under ``base`` and return it read back.
 
-    Versions are named by write time and a random suffix; the newest version is
-    the table.  Nothing already under ``base`` is touched.
-    """
-    version = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    path = f"{base}/version={version}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def read_published(spark: SparkSession, base: str) -> DataFrame:
+    """The table that was last published at ``base``."""
+    version = spark.read.schema("version string").parquet(f"{base}/log").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{base}/versions/{version}")
 
 
 def materialize(df: DataFrame) -> DataFrame:
