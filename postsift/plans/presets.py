@@ -16,6 +16,7 @@ Every preset labels every test post.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,10 @@ from postsift.operators import bayes as NB
 from postsift.operators import features as FX
 from postsift.operators import metrics as M
 from postsift.operators.lexicon import process_tokens
+from postsift.operators.linear import log_spaced_cs
+from postsift.operators.logistic import logistic_cv
 from postsift.operators.rows import dedup_keep_first
+from postsift.session import materialize, publish, state_path
 from postsift.sources.tables import (
     read_lemma_exceptions,
     read_lemma_lexicon,
@@ -113,6 +117,37 @@ def fit_predict(
     return NB.predict(model, te.drop("terms"), test_vectors, KEY).select("line_no", "post_id", "label", "prediction")
 
 
+def compare_on_tfidf(
+    spark: SparkSession, data_dir: str, train: DataFrame, test: DataFrame, max_df: float, folds: int
+) -> dict[str, DataFrame]:
+    """Predictions of naive Bayes and of logistic regression, both fitted on the same TF-IDF features."""
+    english = FX.english_stop_words(read_stop_words(spark, data_dir))
+    tr = FX.analyze(train.select("line_no", "label", "doc"), "doc", KEY, english).drop("doc")
+    te = FX.analyze(test.select("line_no", "post_id", "label", "doc"), "doc", KEY, english).drop("doc")
+    vocab = FX.fit_idf(tr, "terms", max_df)
+    vectors = materialize(FX.tfidf_vectors(tr, KEY, "terms", vocab))
+    test_vectors = materialize(FX.tfidf_vectors(te, KEY, "terms", vocab))
+    rows = materialize(tr.select("line_no", "label"))
+    models = {
+        "naive_bayes": NB.fit_multinomial_nb(rows, vectors, KEY, vocab.where("kept").select("term")),
+        "logistic": logistic_cv(rows, vectors, folds, log_spaced_cs()).model,
+    }
+    return {
+        name: NB.predict(model, te.drop("terms"), test_vectors, KEY).select("line_no", "post_id", "label", "prediction")
+        for name, model in models.items()
+    }
+
+
+def publish_results(spark: SparkSession, data_dir: str, preset: str, predictions: dict[str, DataFrame]) -> DataFrame:
+    """Publish every model's predictions and their scores; returns the predictions with their ``model``."""
+    stacked = reduce(DataFrame.unionByName, [p.withColumn("model", F.lit(m)) for m, p in predictions.items()])
+    stored = publish(stacked, state_path(spark, "tables", f"{preset}_predictions", data_dir), ["model"])
+    by_model = {m: stored.where(F.col("model") == m) for m in predictions}
+    scores = preset_scores(by_model).withColumnRenamed("preset", "model")
+    publish(scores, state_path(spark, "tables", f"{preset}_scores", data_dir))
+    return stored
+
+
 # --- standard -----------------------------------------------------------------------------------
 
 
@@ -122,9 +157,15 @@ def standard_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_keep_first(train.select("line_no", "post_id", "label", "clean_text"), ["clean_text"], "line_no")
 
 
+def standard_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test row, processed."""
+    test = process_text(spark, data_dir, _test(spark, data_dir), T.clean_standard)
+    return test.select("line_no", "post_id", "label", "clean_text")
+
+
 def standard_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     train = standard_training(spark, data_dir).withColumnRenamed("clean_text", "doc")
-    test = process_text(spark, data_dir, _test(spark, data_dir), T.clean_standard).withColumnRenamed("clean_text", "doc")
+    test = standard_test(spark, data_dir).withColumnRenamed("clean_text", "doc")
     return fit_predict(spark, data_dir, train, test, "tfidf", 0.05)
 
 
@@ -137,10 +178,15 @@ def lowercased_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_keep_first(keyed.select("line_no", "post_id", "label", "clean_text", "_raw_key"), ["_raw_key"], "line_no")
 
 
+def lowercased_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test row with its processed text as ``doc``."""
+    test = process_text(spark, data_dir, _test(spark, data_dir), T.clean_lowercased, PUNCT_TOKENS)
+    return test.withColumnRenamed("clean_text", "doc")
+
+
 def lowercased_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     train = lowercased_training(spark, data_dir).withColumnRenamed("clean_text", "doc")
-    test = process_text(spark, data_dir, _test(spark, data_dir), T.clean_lowercased, PUNCT_TOKENS)
-    return fit_predict(spark, data_dir, train, test.withColumnRenamed("clean_text", "doc"), "tfidf", 0.2)
+    return fit_predict(spark, data_dir, train, lowercased_test(spark, data_dir), "tfidf", 0.2)
 
 
 # --- minimal ------------------------------------------------------------------------------------
