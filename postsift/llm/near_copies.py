@@ -1,11 +1,10 @@
-"""Near copies: documents whose sets of three-word shingles have a Jaccard similarity of 0.9 or more.
+"""Near copies: documents whose sets of word shingles have at least a given Jaccard similarity.
 
 Sets that similar differ in few shingles.  Every shingle belongs to one of several
 segments by its hash; if there are more segments than differences, some segment is
-the same in both sets, and its hash is a signature that both have.  In a segment
-that is compared with one shingle left out, two differences are needed to hide a
-pair, so fewer and larger segments do, at more signatures; which of the two is
-cheaper depends on how many texts are of about that size.
+the same in both sets, and its hash is a signature that both have.  Segments without
+shingles say nothing, so there are some segments to spare: only a set with more empty
+segments than that has signatures for them too.
 
 Texts that share a signature are possible copies and are gathered into groups, in
 which the sets themselves are compared.  A group too large for one task is split
@@ -16,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +28,6 @@ from postsift.llm.tables import read_documents
 from postsift.llm.words import hash_runs, hashed_words, mix, slices
 from postsift.session import materialize
 
-SHINGLE = 3
-# Sets are linked if their sizes together are at least so many times their differences:
-# with intersection I and union U, I / U >= 0.9 is I + U >= 19 (U - I).
-RATIO = 19
 # Shingles in a group that one task compares.
 GROUP_SHINGLES = 1_000_000
 # Text whose signatures are compared in one bucket.  Near copies share many signatures
@@ -39,17 +35,17 @@ GROUP_SHINGLES = 1_000_000
 BUCKET_BYTES = 64 << 20
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of all texts, and the first of each text (one more than texts)."""
+def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of the runs of ``shingle`` words of all texts, and the first of each text (one more than texts)."""
     hashes, sizes = [np.zeros(0, np.uint64)], []
     for _, part in slices(texts):
         words, first = hashed_words(part, lower=True)
         row = np.repeat(np.arange(len(part)), np.diff(first))
-        found = [hash_runs(words, SHINGLE)]
+        found = [hash_runs(words, shingle)]
         rows = [row[: len(found[0])]]
-        inside = rows[0] == row[SHINGLE - 1 :][: len(rows[0])]
+        inside = rows[0] == row[shingle - 1 :][: len(rows[0])]
         found[0], rows[0] = found[0][inside], rows[0][inside]
-        for length in range(1, SHINGLE):  # a shorter text is one shingle
+        for length in range(1, shingle):  # a shorter text is one shingle
             short = np.flatnonzero(np.diff(first) == length)
             found.append(hash_runs(words, length)[first[short]] if len(short) else hash_runs(words[:0], 1))
             rows.append(short)
@@ -62,49 +58,65 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate([[0], np.cumsum(np.concatenate(sizes) if sizes else [])]).astype(int)
 
 
-def band_edges(largest: int) -> np.ndarray:
+def as_ratio(similarity: float) -> tuple[int, int]:
+    """The similarity as a fraction of whole numbers, as it is written.
+
+    With intersection I and union U, I / U >= s / t is (t - s) (I + U) >= (t + s) (U - I):
+    the sizes of both sets together against the number of their differences.
+    """
+    return Fraction(str(similarity)).as_integer_ratio()
+
+
+def band_edges(largest: int, alike: tuple[int, int]) -> np.ndarray:
     """Least set size of each band; linked sets are in the same band or in neighbouring ones."""
+    s, t = alike
     edges = [1]
     while edges[-1] <= largest:
-        edges.append(edges[-1] * (RATIO + 1) // (RATIO - 1) + 1)
-    return np.array(edges + [edges[-1] * (RATIO + 1) // (RATIO - 1) + 1])
+        edges.append(edges[-1] * t // s + 1)
+    return np.array(edges + [edges[-1] * t // s + 1])
 
 
-def allot_segments(size: int, texts: int) -> tuple[int, int]:
-    """Segments compared whole, and with one shingle left out, for pairs of sets of up to ``size``.
+def allot_segments(least: int, most: int, texts: int, alike: tuple[int, int]) -> tuple[int, int]:
+    """Segments for pairs of sets of ``least`` to ``most`` shingles, and how many of them are to spare.
 
-    Together they outnumber the differences, the second kind counting twice.  The
-    choice is the cheapest one: signatures of all texts, and pairs that share one by
-    chance because both have next to nothing in a segment.
+    The others outnumber the differences.  The choice is the cheapest one: signatures
+    of all texts, and pairs of texts that both have more empty segments than that.
     """
-    needed = 2 * size // RATIO + 1
-
-    def cost(loose: int) -> float:
-        whole = needed - 2 * loose
-        segments = whole + loose
-        each = size / segments
-        empty = (1 - 1 / segments) ** size
-        chance = whole * empty**2 + loose * min(1.0, empty * (1 + each)) ** 2
-        return texts * (whole + loose * (1 + each)) + texts**2 / 2 * chance
-
-    loose = min(range(needed // 2 + 1), key=cost)
-    return needed - 2 * loose, loose
-
-
-def signatures(hashes: np.ndarray, first: np.ndarray, edges: np.ndarray, allotted: np.ndarray) -> tuple:
+    s, t = alike
+    needed = 2 * most * (t - s) // (t + s) + 1
+
+    def cost(spare: int) -> float:
+        segments, empty = needed + spare, spare + 1
+        if empty >= segments:
+            return float(texts * segments)
+        # At most the number of ways to choose the empty segments times the chance of each.
+        ways = math.lgamma(segments + 1) - math.lgamma(empty + 1) - math.lgamma(segments - empty + 1)
+        chance = math.exp(min(0.0, ways + least * math.log1p(-empty / segments)))
+        return texts * segments + (texts * chance) ** 2 / 2
+
+    best, spare = 0, 1
+    while texts * (needed + spare) < cost(best):
+        best = min(best, spare, key=cost)
+        spare += 1
+    return needed + best, best
+
+
+def signatures(
+    hashes: np.ndarray, first: np.ndarray, edges: np.ndarray, allotted: np.ndarray, alike: tuple[int, int]
+) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of all sets and the set that each is of.
 
-    ``allotted`` has the segments of both kinds for each band.  A set takes part in
-    its own band and, if it is large enough for a link, in the next one.
+    ``allotted`` has the segments of each band, and those to spare.  A set takes part
+    in its own band and, if it is large enough for a link, in the next one.
     """
+    s, t = alike
     sizes = np.diff(first)
     own = np.searchsorted(edges, sizes, side="right") - 1
     found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for step in (0, 1):
         band = np.maximum(own + step, 0)
-        takes = (sizes > 0) & ((step == 0) | ((RATIO + 1) * sizes >= (RATIO - 1) * edges[band]))
-        whole, loose = allotted[band, 0], allotted[band, 1]
-        segments = np.where(takes, whole + loose, 0)
+        takes = (sizes > 0) & ((step == 0) | (t * sizes >= s * edges[band]))
+        segments = np.where(takes, allotted[band, 0], 0)
         base = np.concatenate([[0], np.cumsum(segments)])
         row = np.repeat(np.arange(len(sizes)), sizes)
         used = takes[row]
@@ -116,9 +128,11 @@ def signatures(hashes: np.ndarray, first: np.ndarray, edges: np.ndarray, allotte
         total = (high.astype(np.uint64) << np.uint64(32)) + low.astype(np.uint64)
         owner = np.repeat(np.arange(len(sizes)), segments)
         name = mix((band[owner] * (1 << 32) + np.arange(base[-1]) - base[owner]).astype(np.uint64))
-        less = segment < loose[row]  # the first segments are those compared loosely
-        found += [mix(total + name), mix(total[at[less]] - value[less] + name[at[less]])]
-        owners += [owner, row[less]]
+        filled = np.bincount(at, minlength=base[-1]) > 0
+        many_empty = np.bincount(owner[~filled], minlength=len(sizes)) > allotted[band, 1]
+        told = filled | many_empty[owner]
+        found.append(mix(total + name)[told])
+        owners.append(owner[told])
     return np.concatenate(found), np.concatenate(owners)
 
 
@@ -130,25 +144,29 @@ def _stars(marks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return order, new, keys[np.flatnonzero(new)][np.cumsum(new) - 1] if len(keys) else keys
 
 
-def possible_links(texts: DataFrame) -> DataFrame:
+def possible_links(texts: DataFrame, shingle: int, alike: tuple[int, int]) -> DataFrame:
     """Pairs ``a``, ``b`` of keys that connect all texts with a common signature.
 
     Within a batch, texts with a common signature are tied to the first of them and
     only that one is passed on, so a signature of very many texts stays small.
     """
-    n_shingles = F.greatest(F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")) - 2, F.lit(1))
+    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+    n_shingles = F.greatest(n_words - (shingle - 1), F.lit(1))
     # Sizes in steps of about a tenth serve to estimate how many texts are in a band.
     step = F.round(F.log(n_shingles) * 10).cast("int")
     counts = {math.exp(r["step"] / 10): r["count"] for r in texts.groupBy(step.alias("step")).count().collect()}
-    edges = band_edges(int(max(counts, default=1) * 1.1) + 1)
-    near = [sum(n for size, n in counts.items() if a * 0.9 <= size <= b) for a, b in zip(edges, edges[1:], strict=False)]
-    allotted = np.array([allot_segments(int(b) - 1, n) for b, n in zip(edges[1:], near, strict=True)] + [(1, 0)])
+    edges = band_edges(int(max(counts, default=1) * 1.1) + 1, alike)
+    # The band before takes part with those of its sets that are large enough.
+    least = [max(1, int(a) * alike[0] // alike[1]) for a in edges]
+    near = [sum(n for size, n in counts.items() if a * 0.9 <= size <= b) for a, b in zip(least, edges[1:], strict=False)]
+    allotted = [allot_segments(a, int(b) - 1, n, alike) for a, b, n in zip(least, edges[1:], near, strict=False)]
+    allotted = np.array([*allotted, (1, 0)])
     buckets = part_count(texts, "text", BUCKET_BYTES)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy()
-            found, owner = signatures(*shingle_sets(batch.column("text")), edges, allotted)
+            found, owner = signatures(*shingle_sets(batch.column("text"), shingle), edges, allotted, alike)
             keys = keys[owner]
             order, new, first = _stars(found, keys)
             tied = np.unique(np.stack([keys[order][~new], first[~new]]), axis=1)
@@ -172,12 +190,13 @@ def possible_links(texts: DataFrame) -> DataFrame:
     return marked.groupBy("bucket").applyInArrow(tie, "a long, b long")
 
 
-def _compare(table: pa.Table) -> pa.Table:
+def _compare(table: pa.Table, alike: tuple[int, int]) -> pa.Table:
     """Links that connect the linked sets of one group: every set with the first one of its component.
 
     ``tokens`` are sets, or their differences from one and the same set; ``n`` is the
     size of the whole set either way.
     """
+    s, t = alike
     table = table.sort_by("key")
     keys, n = table.column("key").to_numpy(), table.column("n").to_numpy()
     (tokens,) = received(table, "tokens")
@@ -198,7 +217,9 @@ def _compare(table: pa.Table) -> pa.Table:
         shared = np.concatenate([[0], np.cumsum(has[flat])])
         shared = shared[begins[1:]] - shared[begins[:-1]]
         has[mine] = False
-        linked = (component[left] < 0) & (RATIO * (own[now] + own[left] - 2 * shared) <= n[now] + n[left])
+        linked = (component[left] < 0) & (
+            (t + s) * (own[now] + own[left] - 2 * shared) <= (t - s) * (n[now] + n[left])
+        )
         component[left[linked]] = component[now]
         waiting += left[linked].tolist()
         stay = component[left] < 0
@@ -210,15 +231,17 @@ def _compare(table: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([pa.array(keys[tied]), pa.array(keys[component[tied]])], ["a", "b"])
 
 
-def _split(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split(groups: DataFrame, alike: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
     """Links of each group's members with one of them, and smaller groups for the links still unknown.
 
     Members are described by their differences D from the chosen one.  Two members
     that have no difference in common can only be linked if both are linked with the
     chosen one, which then connects them.  All other pairs with a member that is not
-    linked with it have more than 9/19 of either one's D in common, so they meet in a
-    group for one of the shingles in D; a linked member need not be in all of those.
+    linked with it have more than s / (t + s) of the other one's D in common, for a
+    similarity of s / t, so they meet in a group for one of the shingles in D; a linked
+    member need not be in all of those.
     """
+    s, t = alike
     chosen = groups.groupBy("group").agg(F.min(F.struct(F.xxhash64("key"), "key")).getField("key").alias("key"))
     middle = materialize(
         groups.join(chosen, ["group", "key"]).select(
@@ -231,12 +254,12 @@ def _split(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     compared = materialize(
         groups.join(middle, "group")
         .withColumn("tokens", apart)
-        .withColumn("linked", RATIO * F.size("tokens") <= F.col("n") + F.col("c_n"))
+        .withColumn("linked", (t + s) * F.size("tokens") <= (t - s) * (F.col("n") + F.col("c_n")))
         .select("group", "key", "n", "tokens", "linked", "c_key")
     )
     links = compared.where("linked AND key <> c_key").select(F.col("key").alias("a"), F.col("c_key").alias("b"))
     size = F.size("tokens")
-    met = F.when(F.col("linked"), F.slice("tokens", 1, size - F.floor(size * 9 / 19).cast("int"))).otherwise(
+    met = F.when(F.col("linked"), F.slice("tokens", 1, size - F.floor(size * s / (t + s)).cast("int"))).otherwise(
         F.col("tokens")
     )
     smaller = compared.select("group", "key", "n", "tokens", "linked", F.explode(met).alias("token")).withColumn(
@@ -247,39 +270,55 @@ def _split(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     return links, materialize(smaller.join(open_groups, "group").select("group", "key", "n", "tokens"))
 
 
-def link_groups(groups: DataFrame, sizes: DataFrame, most: int = GROUP_SHINGLES) -> DataFrame:
+def link_groups(
+    groups: DataFrame, sizes: DataFrame, alike: tuple[int, int], most: int = GROUP_SHINGLES
+) -> DataFrame:
     """Pairs ``a``, ``b`` that connect exactly the linked members of each group (group, key, n, tokens).
 
     ``sizes`` has the ``shingles`` and ``members`` of each group.  The sets are
     stored only if some group is too large for one task.
     """
+
+    def compare(table: pa.Table) -> pa.Table:
+        return _compare(table, alike)
+
     links = None
     while True:
         large = materialize(sizes.where((F.col("shingles") > most) & (F.col("members") > 2)).select("group"))
         any_large = not large.isEmpty()
         groups = materialize(groups) if any_large and links is None else groups
         small = groups.join(large, "group", "left_anti") if any_large else groups
-        found = small.groupBy("group").applyInArrow(_compare, "a long, b long")
+        found = small.groupBy("group").applyInArrow(compare, "a long, b long")
         links = found if links is None else links.union(found)
         if not any_large:
             return links
-        more, groups = _split(groups.join(large, "group"))
+        more, groups = _split(groups.join(large, "group"), alike)
         links = links.union(more)
         sizes = groups.groupBy("group").agg(F.sum(F.size("tokens")).alias("shingles"), F.count("*").alias("members"))
 
 
-def near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", most: int = GROUP_SHINGLES) -> DataFrame:
+def near_copies(
+    df: DataFrame,
+    key: str = "doc_id",
+    text: str = "text",
+    most: int = GROUP_SHINGLES,
+    shingle: int = 3,
+    similarity: float = 0.9,
+) -> DataFrame:
     """``key``, ``n_shingles`` and ``component``: the smallest key reachable by links, itself included.
 
+    Two documents are linked if their sets of runs of ``shingle`` words have a Jaccard
+    similarity of at least ``similarity``, which is above 0 and at most 1.
     Keys are whole numbers; rows with a null key, and texts that are null or have no
     words, are linked with nothing.  Rows with the same key count as one document
     for links, and each gives one row.  A-Z count as lower case.
     """
+    alike = as_ratio(similarity)
     texts = df.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, first = shingle_sets(batch.column("text"))
+            hashes, first = shingle_sets(batch.column("text"), shingle)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (hashes, mix(hashes))]
             digests = [pa.array((x[first[1:]] - x[first[:-1]]).view(np.int64)) for x in sums]
             yield pa.RecordBatch.from_arrays(
@@ -290,7 +329,7 @@ def near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", most: in
     usable = sets.where("key IS NOT NULL AND n > 0")
     classes = materialize(usable.groupBy("d1", "d2").agg(F.min("key").alias("first"), F.min("n").alias("n")))
     known = texts.where("key IS NOT NULL AND text IS NOT NULL")
-    groups = connected_components(possible_links(known))
+    groups = connected_components(possible_links(known, shingle, alike))
     members = groups.join(classes, F.col("node") == F.col("first")).select("node", "component", "n")
     sizes = members.groupBy(F.col("component").alias("group")).agg(
         F.sum("n").alias("shingles"), F.count("*").alias("members")
@@ -298,7 +337,7 @@ def near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", most: in
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, first = shingle_sets(batch.column("text"))
+            hashes, first = shingle_sets(batch.column("text"), shingle)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("group"), batch.column("key"), pa.array(np.diff(first)), lists(first, hashes.view(np.int64))],
                 ["group", "key", "n", "tokens"],
@@ -306,7 +345,7 @@ def near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", most: in
 
     gathered = known.join(members, F.col("key") == F.col("node")).select(F.col("component").alias("group"), "key", "text")
     gathered = gathered.mapInArrow(list_shingles, "group long, key long, n long, tokens array<long>")
-    linked = connected_components(link_groups(gathered, sizes, most))
+    linked = connected_components(link_groups(gathered, sizes, alike, most))
     # Stored, so that Spark can split the rows of a text with very many copies in the join.
     named = materialize(
         classes.join(linked, F.col("first") == F.col("node"), "left").select(
@@ -323,11 +362,14 @@ def near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", most: in
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of every document's shingle set, and the group of near copies that it is in."""
-    found = near_copies(read_documents(spark, data_dir))
+    found = near_copies(read_documents(spark, data_dir), shingle=3, similarity=0.9)
     return found.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
 
 
-def keep_first_copies(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+def keep_first_copies(
+    docs: DataFrame, key: str = "doc_id", shingle: int = 5, similarity: float = 0.8
+) -> DataFrame:
     """The documents but for those that have a near copy with a smaller key, with their own columns."""
-    found = near_copies(docs, key).where(F.col(key) != F.col("component")).select(F.col(key).alias("dropped")).distinct()
+    found = near_copies(docs, key, shingle=shingle, similarity=similarity)
+    found = found.where(F.col(key) != F.col("component")).select(F.col(key).alias("dropped")).distinct()
     return docs.join(found, F.col(f"`{key}`") == F.col("dropped"), "left_anti")
