@@ -4,10 +4,10 @@ Known forms are assignments to names such as ``password``, access key ids and
 long hexadecimal strings.  Any other long string of letters and digits is put to
 a battery of randomness tests against the alphabet it seems to be written in:
 evenness of its symbols (chi-squared), runs above and below the middle of the
-alphabet, and correlation between neighbours.  It must pass all three, and it
-must also be too even for ordinary text of its length.  The second condition is
-judged over all strings of the corpus together, so that at most a set share of
-those reported are expected to be ordinary text.
+alphabet, and correlation between neighbours.  It must pass all three, and its
+pairs of neighbouring characters must be unlike those of ordinary text, which are
+counted over the whole corpus.  The second condition is judged over all strings
+together, so that at most a set share of those reported are expected to be ordinary.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ ALPHANUMERIC = DIGITS + UPPER + UPPER.lower()
 BASE64 = ALPHANUMERIC + "+/_=-"
 # Share of strings reported as random that may be ordinary text, and the level of each test.
 FALSE_SHARE, TEST_LEVEL = 0.05, 0.001
+# Share of the counted pairs in the chances of ordinary text, and how many pairs of a first sign it takes for half of it.
+COUNTED, FEW_PAIRS = 0.9, 1000
 MASK = "[secret]"
 _BLOCK = 256
 
@@ -122,14 +124,57 @@ def _alphabet(value: Column) -> Column:
     )
 
 
-def _score(candidates: str) -> list[tuple[str, Column]]:
+def _is_candidate(value: Column) -> Column:
+    return value.rlike("[0-9]") & value.rlike("[A-Za-z]")
+
+
+def count_pairs(texts: DataFrame, text: str) -> dict[tuple[int, int], int]:
+    """How often one sign of BASE64 follows another in ordinary strings; 0 stands for their start.
+
+    Strings to be tested are left out, so that many random ones do not pass for ordinary.
+    """
+    word = F.explode(F.regexp_extract_all(F.col(f"`{text}`"), F.lit("[A-Za-z0-9+/_=-]+"), F.lit(0))).alias("word")
+    words = texts.select(word).groupBy("word").count()
+    words = words.where((F.length("word") < 20) | ~_is_candidate(F.col("word")))
+    at = lambda i: F.instr(F.lit(BASE64), F.substring("word", i, F.lit(1)))
+    before = lambda i: F.when(i > 1, at(i - 1)).otherwise(0)
+    pairs = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: before(i) * 100 + at(i))
+    counts = words.select(F.explode(pairs).alias("pair"), "count").groupBy("pair").agg(F.sum("count").alias("n"))
+    return {divmod(r["pair"], 100): r["n"] for r in counts.collect()}
+
+
+def pair_chances(counts: dict[tuple[int, int], int]) -> list[float]:
+    """Logarithm to base 10 of the chance of each sign after each other one in ordinary strings.
+
+    The counts are mixed with a rule of thumb for signs that the corpus has seldom:
+    letters of one case and digits keep to themselves.
+    """
+    groups = [range(1, 11), range(11, 37), range(37, 63), range(63, 68)]
+    of = {i: g for g in groups for i in g}
+    chances = []
+    for a in range(68):
+        total = sum(counts.get((a, b), 0) for b in range(1, 68))
+        share = COUNTED * total / (total + FEW_PAIRS)
+        for b in range(68):
+            if a == 0 or a in groups[3]:
+                usual = 1 / 67
+            elif of.get(b) is of[a]:
+                usual = 0.7 / len(of[a])
+            else:
+                usual = 0.15 / 5 if b in groups[3] else 0.15 / (62 - len(of[a]))
+            chances.append(math.log10(share * counts.get((a, b), 0) / max(total, 1) + (1 - share) * usual))
+    return chances
+
+
+def _score(candidates: str, chances: list[float]) -> list[tuple[str, Column]]:
     """Columns to add in turn, so that ``candidates`` gets ``random`` and ``as_text``.
 
     ``random`` is the smallest p-value of the battery, times the number of tests;
-    ``as_text`` the chance that ordinary text of that length is spread as evenly.
-    Prose repeats letters about 1.7 times as often as an even spread of its
-    alphabet does, and two of its letters agree with a chance of 0.065 at least.
+    ``as_text`` bounds the chance that an ordinary string looks as random: it is the
+    likelihood of the string by ``chances`` over that of a random string, which has
+    any of the four alphabets.
     """
+    table = F.split(F.lit(",".join(f"{x:.3f}" for x in chances)), ",").cast("array<double>")
     total = lambda a, f: F.aggregate(F.transform(a, f), F.lit(0.0), lambda s, x: s + x)
 
     def with_codes(c: Column) -> Column:
@@ -137,7 +182,12 @@ def _score(candidates: str) -> list[tuple[str, Column]]:
         codes = F.transform(
             F.regexp_extract_all(c["value"], F.lit("."), F.lit(0)), lambda x: F.instr(signs, x).cast("double")
         )
-        return F.struct(c["start"], c["end"], c["value"], codes.alias("codes"), F.length(signs).alias("k"))
+        places = F.transform(F.regexp_extract_all(c["value"], F.lit("."), F.lit(0)), lambda x: F.instr(F.lit(BASE64), x))
+        before = F.concat(F.array(F.lit(0)), F.slice(places, 1, F.size(places) - 1))
+        usual = total(F.zip_with(before, places, lambda a, b: F.get(table, a * 68 + b)), lambda x: x)
+        return F.struct(
+            c["start"], c["end"], codes.alias("codes"), F.length(signs).alias("k"), usual.alias("usual")
+        )
 
     def with_sums(c: Column) -> Column:
         n, middle = F.size(c["codes"]).cast("double"), (c["k"] + 1) / 2
@@ -148,6 +198,7 @@ def _score(candidates: str) -> list[tuple[str, Column]]:
             c["start"],
             c["end"],
             c["k"],
+            c["usual"],
             n.alias("n"),
             total(
                 F.array_distinct(c["codes"]),
@@ -171,14 +222,13 @@ def _score(candidates: str) -> list[tuple[str, Column]]:
         runs = (c["turns"] - expected) / F.sqrt(F.greatest(expected * (expected - 1) / (n - 1), F.lit(1e-9)))
         serial = c["serial"] / F.greatest(c["spread"], F.lit(1e-9)) * F.sqrt(n)
         worst = F.least(_normal((1 - width - even) / F.sqrt(width)), _two_sided(runs), _two_sided(serial))
-        agree = (c["squares"] - n) / (n * (n - 1))
-        prose = F.greatest(F.lit(0.065), 1.7 / k)
+        ratio = c["usual"] + n * F.log10(k.cast("double")) + math.log10(4)
         return F.struct(
             c["start"],
             c["end"],
             n.alias("n"),
             F.least(F.lit(1.0), 3 * worst).alias("random"),
-            _normal((agree - prose) / F.sqrt(2 * prose / (n * (n - 1)) + prose * prose / n)).alias("as_text"),
+            F.pow(F.lit(10.0), F.least(F.lit(0.0), ratio)).alias("as_text"),
         )
 
     return [(candidates, F.transform(candidates, f)) for f in (with_codes, with_sums, with_chances)]
@@ -241,12 +291,11 @@ def scan_texts(df: DataFrame, text: str = "text", keep: list[str] | None = None)
         RANDOM,
         F.filter(
             RANDOM,
-            lambda c: c["value"].rlike("[0-9]")
-            & c["value"].rlike("[A-Za-z]")
+            lambda c: _is_candidate(c["value"])
             & ~F.exists("known", lambda x: (x["start"] < c["end"]) & (c["start"] < x["end"])),
         ),
     )
-    for name, column in _score(RANDOM):
+    for name, column in _score(RANDOM, pair_chances(count_pairs(df, text))):
         scanned = scanned.withColumn(name, column)
     return scanned.drop("known")
 
