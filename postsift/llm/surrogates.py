@@ -1,7 +1,10 @@
 """Replacing personal data by surrogates of the same kind.
 
 E-mail addresses, phone, card and social-security numbers, IP addresses and names
-of persons are found by their form.  A surrogate is drawn with a secret key from the
+of persons are found by their form.  Two to four capitalised words in a row count as
+a person unless they are known as ordinary words; places and titles of works may
+be replaced too, as a name that stays does more harm.  Each part of a name is then
+replaced wherever it stands alone in the same document.  A surrogate is drawn with a secret key from the
 value itself, so a value has the same surrogate wherever it stands, however it is
 punctuated.  It keeps what the form says: the layout of a number, the validity of a
 card's check digit, the gender of a given name, the script and the case of letters.
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from postsift.llm.tables import read_documents
 from postsift.session import materialize
 
-# Given names by script and gender: they mark a person, and serve as surrogates.
+# Given names by script and gender: they tell a person's gender, and serve as surrogates.
 GIVEN = {
     ("latin", "female"): "Alice Amelia Charlotte Clara Emily Grace Hannah Julia Laura Lucy Martha Nora Olivia Sophia",
     ("latin", "male"): "Arthur David Edward Felix George Henry Jacob Martin Oscar Paul Peter Robert Simon Thomas",
@@ -37,19 +40,46 @@ SYLLABLES = {
 }
 GENDER = {name: gender for (_, gender), names in GIVEN.items() for name in names.split()}
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Madame|Monsieur|Señor|Señora|Господин|Госпожа"
-_NAME = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:['’-][^\W\d_]+)*"
+# Words that are often capitalised and part no name of a person.
+ORDINARY = set(
+    """a about after all also although an and another any are as at because before but by can did do does during each
+    for from had has have he her here his how however i if in into is it its many may more most my no not now of on once
+    one only or other our over she since so some such than that the their then there these they this those though to
+    today tomorrow two under again earlier even finally first last later maybe meanwhile next perhaps recently still yet until was we were what when where which while who why will with without yes yesterday you your
+    monday tuesday wednesday thursday friday saturday sunday january february march april june july august september
+    october november december north south east west northern southern eastern western new old great united
+    academy act agreement airport association avenue bank bay bridge canal church city club college commission committee
+    company congress corporation council county court department district foundation general government group hospital
+    hotel house inc institute international island islands kingdom lake league library license limited ltd ministry
+    mountain museum national ocean office park parliament party president prime minister public republic river road
+    royal school sea senate society square state states station street theatre union university valley war world
+    dear hello hi thanks contact call ask regards sincerely
+    der die das den dem des ein eine und oder in im am von zu mit für auf ist nicht wir sie er es ich
+    le la les un une des du et ou dans sur pour avec est il elle nous vous el los las una y en por con
+    mr mrs ms miss dr prof herr frau madame monsieur señor señora господин госпожа
+    в и на не с по из к о от за он она это""".split()
+)
+_CAPITAL = "[" + "".join(c for c in map(chr, range(0x530)) if c.isupper()) + "]"
+_WORD = rf"{_CAPITAL}[^\W\d_]+(?:['’-](?!s\b)[^\W\d_]+)*"
+_PARTICLE = "(?:de|da|del|della|di|van|von|der|den|bin|al|la|le)"
+FULL_NAME = re.compile(
+    rf"{_CAPITAL}(?<![\w@'’-].)(?:{_WORD[len(_CAPITAL) :]}|\.)(?: (?:{_PARTICLE} ){{0,2}}(?:{_WORD}|{_CAPITAL}\.))+(?![\w@])"
+)
+_SIGNAL = re.compile(rf"[@\d]|{TITLES}|{'|'.join(GENDER)}")
+_ALONE, _LETTERS = re.compile(rf"\b{_WORD}"), re.compile(r"[^\W\d_]+")
+_NAME = r"[^\W\d_a-zа-яß-ÿ][^\W\d_]+(?:['’-](?!s\b)[^\W\d_]+)*"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ENTITY = re.compile(
     r"(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     rf"|(?P<ip>(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d))"
     r"|(?P<phone>(?:\+?\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)"
-    r"|(?<!\d)\d{3}[.-]\d{3}[.-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]\d{2,4}){3,5}(?![\d.]))"
+    r"|(?<!\d)\d{3}[.-]\d{3}[.-]\d{4}(?!\d)|(?<!\d)(?<!\d[ -])\d{3} \d{3}[ -]\d{4}(?![ -]?\d)"
+    r"|\+\d(?:[ ./-]?\(?\d\)?){7,14}(?!\.?\d))"
     r"|(?P<ssn>(?<!\d)\d{3}-\d{2}-\d{4}(?!\d))"
     r"|(?P<card>(?<!\d)\d(?:[ -]?\d){12,18}(?!\d))"
     rf"|\b(?:(?:{TITLES})\.? )?(?P<given>{'|'.join(GENDER)}) (?P<surname>{_NAME})"
     rf"|\b(?:{TITLES})\.? (?P<titled>{_NAME})"
 )
-_SIGNAL = re.compile(rf"[@\d]|{TITLES}|{'|'.join(GENDER)}")
 
 
 def _value(kind: str, text: str) -> str:
@@ -57,15 +87,56 @@ def _value(kind: str, text: str) -> str:
     return re.sub(r"\D", "", text) if kind in ("phone", "ssn", "card") else text.lower()
 
 
-def mentions(text: str) -> Iterator[tuple[int, int, str, str]]:
+def _persons(text: str) -> Iterator[tuple[int, int, str, str]]:
+    """Given names and surnames of persons who are named in full."""
+    for found in FULL_NAME.finditer(text):
+        words = [(found.start() + m.start(), m[0]) for m in _ALONE.finditer(found[0])]
+        ordinary = [w.lower() in ORDINARY or (w.isupper() and len(w) < 4) for _, w in words]
+        while words and ordinary[0]:
+            del words[0], ordinary[0]
+        while words and ordinary[-1]:
+            del words[-1], ordinary[-1]
+        initial = bool(words) and re.search(rf"{_CAPITAL}\. $", text[found.start() : words[0][0]])
+        if any(ordinary) or not 2 - bool(initial) <= len(words) <= 4 or len({w for _, w in words}) < len(words):
+            continue
+        for i, (start, word) in enumerate(words):
+            kind = "surname" if i == len(words) - 1 else GENDER.get(word.capitalize(), "given")
+            yield start, start + len(word), kind, word.lower()
+
+
+def mentions(text: str) -> list[tuple[int, int, str, str]]:
     """Start, end, kind and value of every entity of a text, in order."""
-    if not _SIGNAL.search(text):
-        return
-    for found in ENTITY.finditer(text):
+    persons = list(_persons(text))
+    covered = {start for start, *_ in persons}
+    others = []
+    for found in ENTITY.finditer(text) if _SIGNAL.search(text) else ():
         for group, part in found.groupdict().items():
-            if part is not None:
+            if part is not None and found.start(group) not in covered:
                 kind = {"given": GENDER.get(part, ""), "titled": "surname"}.get(group, group)
-                yield *found.span(group), kind, _value(kind, part)
+                others.append((*found.span(group), kind, _value(kind, part)))
+    done, end = [], 0
+    for mention in sorted(persons + others):
+        if mention[0] >= end:
+            done.append(mention)
+            end = mention[1]
+    names: dict[str, str] = {}
+    for _, _, kind, value in done:
+        if kind in ("given", "surname", "female", "male"):
+            names.setdefault(value, kind)
+    return sorted(done + list(_alone(text, done, names))) if names else done
+
+
+def _alone(text: str, done: list[tuple[int, int, str, str]], names: dict[str, str]) -> Iterator[tuple[int, int, str, str]]:
+    """Capitalised mentions of known names between the entities that are found already."""
+    begin = 0
+    for stop, after in [m[:2] for m in done] + [(len(text), 0)]:
+        for word in _ALONE.finditer(text, begin, stop):
+            whole = word[0].lower() in names
+            for part in [word] if whole else _LETTERS.finditer(text, *word.span()):
+                value = part[0].lower()
+                if value in names and part[0][0].isupper():
+                    yield *part.span(), names[value], value
+        begin = after
 
 
 def _check_digit(digits: str) -> int:
@@ -104,9 +175,9 @@ def draw(secret: bytes, kind: str, value: str, attempt: int) -> str:
         off = (int(value[-1]) - _check_digit(value[:-1])) % 10
         return drawn[:-1] + str((_check_digit(drawn[:-1]) + off) % 10)
     script = "cyrillic" if re.search("[а-яё]", value) else "latin"
-    if kind == "surname":
-        parts = SYLLABLES[script].split()
-        return "".join(parts[next(dice) % len(parts)] for _ in range(3 + attempt // 3)).capitalize()
+    if kind in ("surname", "given"):
+        parts, least = SYLLABLES[script].split(), 3 if kind == "surname" else 2
+        return "".join(parts[next(dice) % len(parts)] for _ in range(least + attempt // 3)).capitalize()
     names = GIVEN[script, kind].split()
     return "-".join(names[next(dice) % len(names)] for _ in range(1 + attempt // 3))
 
