@@ -80,7 +80,7 @@ def allot_segments(least: int, most: int, texts: int, alike: tuple[int, int]) ->
     """Segments for pairs of sets of ``least`` to ``most`` shingles, and how many of them are to spare.
 
     The others outnumber the differences.  The choice is the cheapest one: signatures
-    of all texts, and pairs of texts that both have more empty segments than that.
+    of all texts, and the shingles of pairs that both have more empty segments than that.
     """
     s, t = alike
     needed = 2 * most * (t - s) // (t + s) + 1
@@ -92,7 +92,7 @@ def allot_segments(least: int, most: int, texts: int, alike: tuple[int, int]) ->
         # At most the number of ways to choose the empty segments times the chance of each.
         ways = math.lgamma(segments + 1) - math.lgamma(empty + 1) - math.lgamma(segments - empty + 1)
         chance = math.exp(min(0.0, ways + least * math.log1p(-empty / segments)))
-        return texts * segments + (texts * chance) ** 2 / 2
+        return texts * segments + texts * (texts - 1) / 2 * chance**2 * most
 
     best, spare = 0, 1
     while texts * (needed + spare) < cost(best):
@@ -367,7 +367,7 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first_copies(
-    docs: DataFrame, key: str = "doc_id", shingle: int = 5, similarity: float = 0.8
+    docs: DataFrame, key: str = "doc_id", shingle: int = 3, similarity: float = 0.9
 ) -> DataFrame:
     """The documents but for those that have a near copy with a smaller key, with their own columns."""
     found = near_copies(docs, key, shingle=shingle, similarity=similarity)
