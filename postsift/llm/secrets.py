@@ -136,9 +136,13 @@ def count_pairs(texts: DataFrame, text: str) -> dict[tuple[int, int], int]:
     word = F.explode(F.regexp_extract_all(F.col(f"`{text}`"), F.lit("[A-Za-z0-9+/_=-]+"), F.lit(0))).alias("word")
     words = texts.select(word).groupBy("word").count()
     words = words.where((F.length("word") < 20) | ~_is_candidate(F.col("word")))
-    at = lambda i: F.instr(F.lit(BASE64), F.substring("word", i, F.lit(1)))
-    before = lambda i: F.when(i > 1, at(i - 1)).otherwise(0)
-    pairs = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: before(i) * 100 + at(i))
+
+    def at(i: Column) -> Column:
+        return F.instr(F.lit(BASE64), F.substring("word", i, F.lit(1)))
+
+    pairs = F.transform(
+        F.sequence(F.lit(1), F.length("word")), lambda i: F.when(i > 1, at(i - 1)).otherwise(0) * 100 + at(i)
+    )
     counts = words.select(F.explode(pairs).alias("pair"), "count").groupBy("pair").agg(F.sum("count").alias("n"))
     return {divmod(r["pair"], 100): r["n"] for r in counts.collect()}
 
