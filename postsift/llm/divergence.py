@@ -42,36 +42,40 @@ DISTANCES = "lang string, source string, item string, value long, columns long,
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of each term by language and source; documents with it by language (source null); each source (term null)."""
+    """How often each term occurs in each source of a language, and in how many documents; each source (term null)."""
     counts, docs = defaultdict(Counter), defaultdict(Counter)
 
     def held() -> pa.RecordBatch:
-        rows = [(lang, source, None, 0, 0) for lang, source in counts]
-        rows += [(*key, term, n, 0) for key, found in counts.items() for term, n in found.items()]
-        rows += [(lang, None, term, 0, n) for lang, found in docs.items() for term, n in found.items()]
+        terms, count, within = [], [], []
+        for key, found in counts.items():
+            terms += [None, *found]
+            count += [0, *found.values()]
+            within += [0, *map(docs[key].__getitem__, found)]
+        names = np.repeat(np.arange(len(counts)), [1 + len(found) for found in counts.values()])
+        lang, source = (pa.array(part, pa.string()).take(pa.array(names)) for part in zip(*counts, strict=True))
         counts.clear()
         docs.clear()
-        lang, source, term, count, within = zip(*rows, strict=True)
-        columns = [pa.array(lang), pa.array(source), pa.array(term, pa.binary()).cast(pa.string()), pa.array(count), pa.array(within)]
+        columns = [lang, source, pa.array(terms, pa.binary()).cast(pa.string()), pa.array(count), pa.array(within)]
         return pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "count", "docs"])
 
     for batch in batches:
         langs, sources = (pc.fill_null(batch.column(i), "").to_pylist() for i in (0, 1))
         for first, texts in slices(batch.column(2)):
-            for i, text in enumerate(texts.to_pylist(), first):
+            for key, text in zip(zip(langs[first:], sources[first:], strict=True), texts.to_pylist(), strict=False):
                 # Lower-casing bytes changes A to Z only.
                 terms = TERM.findall((text or "").encode().lower())
-                counts[langs[i], sources[i]].update(terms)
-                docs[langs[i]].update(set(terms))
-            if len(counts) + sum(map(len, counts.values())) + sum(map(len, docs.values())) > HELD_TERMS:
+                counts[key].update(terms)
+                docs[key].update(set(terms))
+            if len(counts) + sum(map(len, counts.values())) > HELD_TERMS:
                 yield held()
     if counts:
         yield held()
 
 
-def share(count: str) -> Column:
+def share(count: str, total: str = "total") -> Column:
     """A term's share of a text with ``total`` terms, one added to the count of each of ``terms`` terms."""
-    return F.expr(f"1 + cast({count} + 1 as decimal(27, 0)) * {UNIT}BD div cast(greatest(total + terms, 1) as decimal(20, 0))")
+    size = f"cast(greatest({total} + terms, 1) as decimal(20, 0))"
+    return F.expr(f"1 + cast({count} + 1 as decimal(27, 0)) * {UNIT}BD div {size}")
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -181,28 +185,37 @@ def source_divergence(
     without terms are compared too.  An empty table gives no rows.
     """
     chosen = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in ((lang, "lang"), (source, "source"), (text, "text"))))
-    counted = chosen.mapInArrow(count_terms, COUNTS).groupBy("lang", "source", "term")
-    counted = materialize(counted.agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")))
-    kept = counted.where(F.col("source").isNull() & (F.col("docs") >= min_docs)).select("lang", "term")
-    cells = counted.where("source IS NOT NULL AND term IS NOT NULL").join(kept, ["lang", "term"])
-    everywhere = F.sum("count").over(Window.partitionBy("lang", "term"))
-    cells = materialize(cells.select("lang", "source", "term", "count", everywhere.alias("everywhere")))
-
-    terms = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
-    totals = cells.groupBy("lang", "source").agg(F.sum("count").alias("total"))
-    sources = counted.where("term IS NULL").select("lang", "source")
-    sources = materialize(sources.join(totals, ["lang", "source"], "left").join(terms, "lang", "left").na.fill(0))
+    # Dealt out by term once; tasks have merged what they saw, so a frequent term has few rows.
+    merged = chosen.mapInArrow(count_terms, COUNTS).repartition("lang", "term").groupBy("lang", "term", "source")
+    term = Window.partitionBy("lang", "term")
+    counted = merged.agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")).select(
+        "lang",
+        "source",
+        "term",
+        "count",
+        F.sum("count").over(term).alias("everywhere"),
+        F.sum("docs").over(term).alias("within"),
+        (F.col("source") == F.min("source").over(term)).alias("first"),
+    )
+    counted = materialize(counted.where(F.col("term").isNull() | (F.col("within") >= min_docs)).drop("within"))
+    cells = counted.where("term IS NOT NULL")
+
+    totals = cells.groupBy("lang", "source").agg(F.sum("count").alias("total"), F.count_if("first").alias("firsts"))
+    sources = counted.where("term IS NULL").select("lang", "source").join(totals, ["lang", "source"], "left").na.fill(0)
+    language = Window.partitionBy("lang")
+    sources = sources.withColumn("terms", F.sum("firsts").over(language)).withColumn("whole", F.sum("total").over(language))
+    sources = materialize(sources.drop("firsts"))
     shares = cells.join(sources, ["lang", "source"]).withColumn("share", share("count"))
 
-    pairs = _pairs(shares, sources, cells.count())
-    whole = sources.groupBy("lang").agg(F.sum("total").alias("total"), F.max("terms").alias("terms"))
-    own = shares.select("lang", "source", "term", "share").alias("own")
-    language = cells.select("lang", "term", "everywhere").distinct().join(whole, "lang")
-    usual = language.select("lang", "term", share("everywhere").alias("usual"))
-    gap = F.col("share") - F.col("usual")
-    above = own.join(usual, ["lang", "term"]).where(gap > 0)
-    marked = above.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr("(share - usual) * (share - usual) div usual").alias("value"))
-    return _ranked(pairs).unionByName(_ranked(marked).where(F.col("rank") <= top))
+    marked = shares.withColumn("usual", share("everywhere", "whole")).where("share > usual").select(
+        "lang",
+        "source",
+        F.lit("term").alias("part"),
+        F.col("term").alias("item"),
+        F.expr("(share - usual) * (share - usual) div usual").alias("value"),
+    )
+    pairs = _ranked(_pairs(shares, sources, cells.count()))
+    return pairs.unionByName(_ranked(marked).where(F.col("rank") <= top))
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
