@@ -11,7 +11,7 @@ from postsift.sources.tables import read_export_lines
 
 def parsed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the raw export lines, split and validated (reason null when valid)."""
-    return materialize(EX.parse_records(EX.cut_records(read_export_lines(spark, data_dir))))
+    return materialize(EX.parse_records(EX.cut_records(EX.clean_lines(read_export_lines(spark, data_dir)))))
 
 
 def ingest_post_exports(spark: SparkSession, data_dir: str) -> DataFrame:

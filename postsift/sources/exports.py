@@ -1,32 +1,25 @@
 """Parse raw tab-separated post exports into typed records, quarantining invalid ones.
 
-Input is one row per physical line: (line_id, file_name, line_in_file, line),
-with line_id ascending in file order across all files.  Line 1 of each file is
-the header (a byte-order mark is ignored).  A field starting with '"' is
-quoted: it ends at the next lone '"', '""' stands for '"', and it may run onto
-following lines, joined by a line feed.  A trailing CR is dropped; tabs
-outside quotes split fields; blank lines outside quotes are skipped.
-
-Whether a line starts inside a quoted field depends on every line before it in
-its file.  Each line is summarised by its transition (end state when starting
-outside / inside a quote).  Lines are cut into range buckets of line_id; inside
-a bucket a window resolves each line's start state from the last fixed point
-(a file's first line, or a line whose end state does not depend on its start)
-and the parity of state-flipping lines since; a table of one row per bucket
-carries the state across bucket edges.  No task sees more than one bucket, so
-a very large file is still processed in parallel.  Only records that span
-several lines are regrouped with a shuffle.
+Input is one row per physical line: (line_id, file_name, line_in_file, line).  Line 1 of
+each file is the header.  A field starting with '"' is quoted: it ends at the next lone
+'"', '""' stands for '"', and it may run onto following lines, joined by a line feed.  A
+trailing CR is dropped; tabs outside quotes split fields; blank lines outside quotes are
+skipped.
+
+Whether a line starts inside a quoted field depends on every line before it in its file.
+Each line is summarised by where it ends when it starts outside and when it starts inside
+a quoted field.  Files are cut into chunks of lines; a window resolves the lines of a chunk
+for both possible starts, and a window over the chunks, one row each, tells which start is
+the right one.  So a very large file is processed in parallel, and only records that span
+several lines are regrouped.  All of it is native column expressions.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from postsift.functions.patterns import SPACE
-from postsift.operators.rows import _bucket_bounds
 
 POST_FIELDS = ("tweetId", "tweetText", "userId", "imageId(s)", "username", "timestamp", "label")
 MISSING_TOKENS = ("", "NA", "null")
@@ -34,179 +27,95 @@ LABELS = ("real", "fake", "humor")
 # 'Mon Oct 29 22:34:01 +0000 2012'
 TIMESTAMP_FORM = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) ([A-Z][a-z]{2} \d{2} \d{2}:\d{2}:\d{2}) \+0000 (\d{4})$"
 DECIMAL = r"^[0-9]+$"
+# What stands between the quotation marks of a field.
+QUOTED = r'[^"]*+(?:""[^"]*+)*+'
+# Lines of a file that are put in order together.
+CHUNK_LINES = 100_000
 
 
-def _end_in_quote(line: str, in_quote: bool) -> bool:
-    """Scan one line; True when it ends inside a quoted field."""
-    i, n = 0, len(line)
-    while True:
-        if in_quote:
-            while i < n:
-                if line[i] == '"':
-                    if i + 1 < n and line[i + 1] == '"':
-                        i += 2
-                        continue
-                    i += 1
-                    in_quote = False
-                    break
-                i += 1
-            if in_quote:
-                return True
-            j = line.find("\t", i)
-            if j < 0:
-                return False
-            i = j + 1
-        if i < n and line[i] == '"':
-            in_quote = True
-            i += 1
-            continue
-        j = line.find("\t", i)
-        if j < 0:
-            return False
-        i = j + 1
-
-
-@F.pandas_udf(T.StructType([T.StructField("from_out", T.BooleanType()), T.StructField("from_in", T.BooleanType())]))
-def line_transitions(lines: pd.Series) -> pd.DataFrame:
-    """Per line: does it end inside a quote when it starts outside / inside one."""
-    return pd.DataFrame(
-        {
-            "from_out": [_end_in_quote(s, False) for s in lines],
-            "from_in": [_end_in_quote(s, True) for s in lines],
-        }
-    )
+def ends_inside(line: Column) -> Column:
+    """Whether a line that starts outside quotes ends inside a quoted field."""
+    closed = F.regexp_replace(line, rf'(^|\t)"{QUOTED}"', "$1")
+    return line.contains('"') & closed.rlike(r'(^|\t)"')
+
+
+def split_fields(raw: Column) -> Column:
+    """The fields of a record, without the quotation marks around them."""
+    field = F.lit(rf'\t(?:"({QUOTED})"?+)?+([^\t]*+)')
+    quoted, plain = (F.regexp_extract_all(F.concat(F.lit("\t"), raw), field, F.lit(i)) for i in (1, 2))
+    joined = F.zip_with(quoted, plain, lambda q, p: F.concat(F.replace(q, F.lit('""'), F.lit('"')), p))
+    return F.when(raw.contains('"'), joined).otherwise(F.split(raw, "\t", -1))
+
+
+def clean_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_in_file, line) without headers and without the CR at a line's end."""
+    text = F.regexp_replace("line", r"\r\z", "").alias("line")
+    return lines.where("line_in_file > 1").select("file_name", "line_in_file", text)
+
+
+def _inside_before(window: Window, start: Column) -> Column:
+    """Whether a row starts inside quotes, given ``from_out`` and ``from_in`` of the rows before it.
 
+    A row after which the state does not depend on the one before fixes it; every row
+    since that swaps the two states turns it over.
+    """
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    swaps = F.coalesce(F.count_if("_swaps").over(before), F.lit(0))
+    fixed = F.last("_fixed", ignorenulls=True).over(before)
+    return (F.coalesce(fixed, start.cast("long")) + swaps) % 2 == 1
 
-def _split_fields(raw: str) -> list[str]:
-    fields, i, n = [], 0, len(raw)
-    while True:
-        if i < n and raw[i] == '"':
-            i += 1
-            buf = []
-            while i < n:
-                ch = raw[i]
-                if ch == '"':
-                    if i + 1 < n and raw[i + 1] == '"':
-                        buf.append('"')
-                        i += 2
-                        continue
-                    i += 1
-                    break
-                buf.append(ch)
-                i += 1
-            j = raw.find("\t", i)
-            buf.append(raw[i:] if j < 0 else raw[i:j])
-            fields.append("".join(buf))
-            if j < 0:
-                return fields
-            i = j + 1
-        else:
-            j = raw.find("\t", i)
-            if j < 0:
-                fields.append(raw[i:])
-                return fields
-            fields.append(raw[i:j])
-            i = j + 1
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def split_fields(records: pd.Series) -> pd.Series:
-    """Quote-aware split of a record's text into its fields."""
-    return pd.Series([_split_fields(r) for r in records])
-
-
-def _clean_lines(lines: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    text = F.when(F.col("line_in_file") == 1, F.regexp_replace(text, "^﻿", "")).otherwise(text)
-    return lines.select("line_id", "file_name", "line_in_file", text.alias("line"))
-
-
-def line_start_states(lines: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Add ``in_quote``: whether each line starts inside a quoted field of its file."""
-    spark = lines.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    base = _clean_lines(lines).withColumn("_t", line_transitions("line"))
-    bounds = _bucket_bounds(base, "line_id", buckets)
-    bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col("line_id"))) if bounds else F.lit(0)
-    t = base.withColumn("_b", bucket).select(
+
+def _with_changes(rows: DataFrame, window: Window) -> DataFrame:
+    rows = rows.withColumn("_swaps", F.col("from_out") & ~F.col("from_in"))
+    swaps = F.count_if("_swaps").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    same = F.col("from_out") == F.col("from_in")
+    return rows.withColumn("_fixed", F.when(same, (F.col("from_out").cast("long") + swaps) % 2))
+
+
+def line_states(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Cleaned lines with their ``chunk`` and whether they start (``inside``) and end (``open``) in a quoted field."""
+    line = F.col("line")
+    moves = lines.select(
         "*",
-        F.col("_t.from_out").alias("_f0"),
-        F.col("_t.from_in").alias("_f1"),
-    ).drop("_t")
-    reset = F.col("line_in_file") == 1
-    const = F.col("_f0") == F.col("_f1")
-    flip = F.col("_f0") & ~F.col("_f1")
-    w = Window.partitionBy("_b").orderBy("line_id")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    t = t.withColumn("_neg_before", F.coalesce(F.sum(flip.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    prev_const = F.lag(F.when(const, F.struct(F.col("_f0").alias("v"), F.col("_neg_before").alias("k"))), 1).over(w)
-    own = F.when(reset, F.struct(F.lit(False).alias("v"), F.col("_neg_before").alias("k")))
-    t = t.withColumn("_anchor", F.coalesce(own, prev_const))
-    t = t.withColumn("_last", F.last("_anchor", ignorenulls=True).over(upto))
-    parity_from_anchor = ((F.col("_neg_before") - F.col("_last.k")) % 2) == 1
-    anchored = F.col("_last.v") != parity_from_anchor  # v XOR parity
-    parity_from_start = (F.col("_neg_before") % 2) == 1
-    t = t.withColumn("_anchored", F.col("_last").isNotNull()).withColumn(
-        "_s_if0", F.when(F.col("_anchored"), anchored).otherwise(parity_from_start)
-    ).withColumn("_s_if1", F.when(F.col("_anchored"), anchored).otherwise(~parity_from_start))
-
-    # One summary row per bucket: end state of its last line for either start state.
-    last = Window.partitionBy("_b").orderBy(F.col("line_id").desc())
-    summary = (
-        t.withColumn("_r", F.row_number().over(last))
-        .where(F.col("_r") == 1)
-        .select(
-            "_b",
-            F.when(F.col("_s_if0"), F.col("_f1")).otherwise(F.col("_f0")).alias("end0"),
-            F.when(F.col("_s_if1"), F.col("_f1")).otherwise(F.col("_f0")).alias("end1"),
-        )
-        .collect()
-    )
-    state, starts = False, []
-    for row in sorted(summary, key=lambda r: r["_b"]):
-        starts.append((row["_b"], state))
-        state = row["end1"] if state else row["end0"]
-    start_df = spark.createDataFrame(starts, "_b int, _start boolean")
-    resolved = t.join(F.broadcast(start_df), on="_b").withColumn(
-        "in_quote", F.when(F.col("_start"), F.col("_s_if1")).otherwise(F.col("_s_if0"))
-    )
-    return resolved.select("line_id", "file_name", "line_in_file", "line", "in_quote", "_f0", "_f1", "_b")
-
-
-def cut_records(lines: DataFrame) -> DataFrame:
-    """(file_name, line_in_file, raw): one row per record, its physical lines joined by line feeds."""
-    states = line_start_states(lines)
-    starts = (~F.col("in_quote")) & (F.col("line_in_file") != 1) & (F.col("line") != "")
-    tagged = states.where(starts | F.col("in_quote")).withColumn("_starts", starts)
-    single = tagged.where(F.col("_starts") & ~F.col("_f0")).select("file_name", "line_in_file", F.col("line").alias("raw"))
-    multi_lines = tagged.where(~(F.col("_starts") & ~F.col("_f0")))
-    # Continuation lines belong to the latest record start before them in their file.
-    w = Window.partitionBy("_b").orderBy("line_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    start_id = F.last(F.when(F.col("_starts"), F.struct("line_id", "line_in_file")), ignorenulls=True).over(w)
-    owned = multi_lines.withColumn("_owner", start_id)
-    # Lines before the first start of a bucket belong to the latest start of earlier buckets.
-    spark = lines.sparkSession
-    last_start = (
-        multi_lines.where("_starts")
-        .groupBy("_b")
-        .agg(F.max(F.struct("line_id", "line_in_file")).alias("_m"))
-        .collect()
-    )
-    carried, acc = [], None
-    per_bucket = {r["_b"]: r["_m"] for r in last_start}
-    for b in sorted(set(multi_lines.select("_b").distinct().rdd.map(lambda r: r[0]).collect()) | set(per_bucket)):
-        carried.append((b, acc["line_id"] if acc else None, acc["line_in_file"] if acc else None))
-        if b in per_bucket:
-            acc = per_bucket[b]
-    carry_df = spark.createDataFrame(carried, "_b int, _cid long, _cline long")
-    owned = owned.join(F.broadcast(carry_df), on="_b", how="left").withColumn(
-        "_owner",
-        F.coalesce("_owner", F.struct(F.col("_cid").alias("line_id"), F.col("_cline").alias("line_in_file"))),
+        F.floor(F.col("line_in_file") / chunk_lines).alias("chunk"),
+        ends_inside(line).alias("from_out"),
+        (~line.contains('"') | ends_inside(F.concat(F.lit('"'), line))).alias("from_in"),
     )
-    grouped = owned.where(F.col("_owner.line_id").isNotNull()).groupBy("file_name", F.col("_owner.line_in_file").alias("line_in_file")).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_id", "line"))), lambda s: s["line"]), "\n").alias("raw")
+    within = Window.partitionBy("file_name", "chunk").orderBy("line_in_file")
+    moves = _with_changes(moves, within)
+    for start in (False, True):
+        moves = moves.withColumn(f"_if_{start}", _inside_before(within, F.lit(start)))
+
+    def after(start: bool) -> Column:
+        end = F.when(F.col(f"_if_{start}"), F.col("from_in")).otherwise(F.col("from_out"))
+        return F.max_by(end, "line_in_file")
+
+    chunks = moves.groupBy("file_name", "chunk").agg(after(False).alias("from_out"), after(True).alias("from_in"))
+    over = Window.partitionBy("file_name").orderBy("chunk")
+    starts = _with_changes(chunks, over).select("file_name", "chunk", _inside_before(over, F.lit(False)).alias("_start"))
+    inside = F.when(F.col("_start"), F.col("_if_True")).otherwise(F.col("_if_False"))
+    known = moves.join(starts, ["file_name", "chunk"]).withColumn("inside", inside)
+    ends = F.when(F.col("inside"), F.col("from_in")).otherwise(F.col("from_out"))
+    return known.select("file_name", "chunk", "line_in_file", "line", "inside", ends.alias("open"))
+
+
+def cut_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """One row per record of cleaned lines: file_name, line_in_file, raw, and whether its last field is ``open``."""
+    states = line_states(lines, chunk_lines)
+    whole = states.where("NOT inside AND NOT open AND line <> ''").select("file_name", "line_in_file", F.col("line").alias("raw"), "open")
+    parts = states.where("inside OR open").withColumn("_first", F.when(~F.col("inside"), F.col("line_in_file")))
+    # A line that continues a record belongs to the last one begun, in its chunk or in one before.
+    begun = parts.groupBy("file_name", "chunk").agg(F.max("_first").alias("_last"))
+    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    begun = begun.select("file_name", "chunk", F.max("_last").over(earlier).alias("_before"))
+    upto = Window.partitionBy("file_name", "chunk").orderBy("line_in_file")
+    first = F.coalesce(F.max("_first").over(upto), F.col("_before"))
+    owned = parts.join(begun, ["file_name", "chunk"]).withColumn("_record", first)
+    pieces = F.array_sort(F.collect_list(F.struct("line_in_file", "line")))["line"]
+    joined = owned.groupBy("file_name", F.col("_record").alias("line_in_file")).agg(
+        F.array_join(pieces, "\n").alias("raw"), F.max_by("open", F.col("line_in_file")).alias("open")
     )
-    return single.unionByName(grouped)
+    return whole.unionByName(joined)
 
 
 def _missing(c: Column) -> Column:
@@ -219,7 +128,7 @@ def _value(c: Column) -> Column:
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Split and validate records: typed fields plus ``reason`` (null when valid)."""
-    f = records.withColumn("_f", split_fields("raw"))
+    f = records.withColumn("_f", split_fields(F.col("raw")))
     fld = [F.get(F.col("_f"), i) for i in range(len(POST_FIELDS))]
     tweet_id, text, user_id, image_ids, username, stamp, label = [_value(c) for c in fld]
     ts_match = F.regexp_extract(stamp, TIMESTAMP_FORM, 2)
