@@ -62,7 +62,7 @@ def fit_idf(docs: DataFrame, terms: str, max_df: float | None = None) -> DataFra
     ))
 
 
-def _exploded_counts(docs: DataFrame, key: Sequence[str], terms: str) -> DataFrame:
+def term_counts(docs: DataFrame, key: Sequence[str], terms: str) -> DataFrame:
     """(key..., term, count) for the distinct terms of each document.
 
     An exploded, code-generated hash aggregate: its map-side step counts each
@@ -79,7 +79,7 @@ def tfidf_vectors(docs: DataFrame, key: Sequence[str], terms: str, vocab: DataFr
     Unknown terms are ignored; documents without a kept term get no row.
     """
     kept = vocab.where("kept").select("term", "idf")
-    weighted = _exploded_counts(docs, key, terms).join(kept, on="term").select(
+    weighted = term_counts(docs, key, terms).join(kept, on="term").select(
         *key, F.struct("term", (F.col("count") * F.col("idf")).alias("weight")).alias("tw")
     )
     grouped = weighted.groupBy(*key).agg(
@@ -92,7 +92,7 @@ def tfidf_vectors(docs: DataFrame, key: Sequence[str], terms: str, vocab: DataFr
 def count_vectors(docs: DataFrame, key: Sequence[str], terms: str, vocab: DataFrame, out: str = "features") -> DataFrame:
     """(key..., features): raw counts of vocabulary terms, no weighting or normalisation."""
     known = vocab.select("term").distinct()
-    counted = _exploded_counts(docs, key, terms).join(known, on="term")
+    counted = term_counts(docs, key, terms).join(known, on="term")
     return counted.groupBy(*key).agg(
         F.collect_list(F.struct("term", F.col("count").cast("double").alias("weight"))).alias(out)
     )
@@ -113,7 +113,7 @@ def explode_vectors(vectors: DataFrame, key: Sequence[str], features: str = "fea
 def term_count_rows(docs: DataFrame, key: Sequence[str], terms: str, vocab: DataFrame) -> DataFrame:
     """(key..., term, count) for every vocabulary term a document contains."""
     known = vocab.select("term").distinct()
-    return _exploded_counts(docs, key, terms).join(known, on="term").select(*key, "term", "count")
+    return term_counts(docs, key, terms).join(known, on="term").select(*key, "term", "count")
 
 
 def char_bigram_terms(text: Column | str) -> Column:

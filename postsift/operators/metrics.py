@@ -53,17 +53,19 @@ def f1_from_counts(tp: Column, fp: Column, fn: Column, zero_when_undefined: bool
 
 
 def f1_scores(pred: DataFrame, classes: Sequence[str] = ("fake", "real"), by: Sequence[str] = ()) -> DataFrame:
-    """One row per positive class: tp, fp, fn and F1 (0 when undefined)."""
-    parts = [
-        confusion_counts(pred, c, by).select(
-            *by, F.lit(c).alias("positive_class"), "tp", "fp", "fn", f1_from_counts(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1")
+    """One row per positive class: tp, fp, fn and F1 (0 when undefined); the predictions are read once."""
+    p = F.coalesce("prediction", F.lit(""))
+    counted = [
+        F.struct(
+            F.lit(c).alias("positive_class"),
+            F.count_if((F.col("label") == c) & (p == c)).alias("tp"),
+            F.count_if((F.col("label") != c) & (p == c)).alias("fp"),
+            F.count_if((F.col("label") == c) & (p != c)).alias("fn"),
         )
         for c in classes
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    rows = evaluated(pred).groupBy(*by).agg(F.array(*counted).alias("_counts")).select(*by, F.inline("_counts"))
+    return rows.withColumn("f1", f1_from_counts(F.col("tp"), F.col("fp"), F.col("fn")))
 
 
 def binary_report(pred: DataFrame, positive: str = "fake", negative: str | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -81,6 +83,62 @@ def binary_report(pred: DataFrame, positive: str = "fake", negative: str | None
     return staged.withColumn("f1", f1)
 
 
+def count_outcomes(pred: DataFrame, by: Sequence[str]) -> DataFrame:
+    """(by..., label, prediction, n): the only pass over the predictions that all scores need."""
+    return pred.groupBy(*by, "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _scores_of_counts(counts: DataFrame, by: Sequence[str], positive: str, other: str) -> DataFrame:
+    y, p = F.col("label"), F.coalesce("prediction", F.lit(""))
+
+    def rows(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    sums = counts.where("label IS NOT NULL").groupBy(*by).agg(
+        F.sum("n").alias("rows"),
+        rows(y == p).alias("_correct"),
+        rows((y == positive) & (p == positive)).alias("tp"),
+        rows((y != positive) & (p == positive)).alias("fp"),
+        rows((y != positive) & (p != positive)).alias("tn"),
+        rows((y == positive) & (p != positive)).alias("fn"),
+        rows((y == other) & (p == other)).alias("_tp"),
+        rows((y != other) & (p == other)).alias("_fp"),
+        rows((y == other) & (p != other)).alias("_fn"),
+    )
+    return sums.select(
+        *by,
+        "rows",
+        _ratio(F.col("_correct"), F.col("rows")).alias("accuracy"),
+        *("tp", "fp", "tn", "fn"),
+        f1_from_counts(F.col("tp"), F.col("fp"), F.col("fn")).alias(f"f1_{positive}"),
+        f1_from_counts(F.col("_tp"), F.col("_fp"), F.col("_fn")).alias(f"f1_{other}"),
+    )
+
+
+def model_scores(pred: DataFrame, by: Sequence[str], positive: str = "fake", other: str = "real") -> DataFrame:
+    """Per group: rows, accuracy, counts with ``positive`` as the positive class, and F1 of both classes.
+
+    Groups without a labelled row have no row.
+    """
+    return _scores_of_counts(count_outcomes(pred, by), by, positive, other)
+
+
+def confusion_matrices(counts: DataFrame, classes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """(by..., actual, predicted, n) of every group for every ordered pair of ``classes`` (column ``label``).
+
+    ``counts`` comes from ``count_outcomes``; pairs that do not occur have n = 0.
+    """
+    labels = classes.select(F.array_sort(F.collect_set("label"))).scalar()
+    pairs = counts.select(*by).distinct().withColumn("actual", F.explode(labels)).withColumn("predicted", F.explode(labels))
+    found = counts.select(*by, F.col("label").alias("actual"), F.col("prediction").alias("predicted"), "n")
+    return pairs.join(found, [*by, "actual", "predicted"], "left").na.fill(0, ["n"])
+
+
+def matrices_with_scores(counts: DataFrame, classes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The confusion matrices with each group's rows, accuracy and F1 on all of its rows."""
+    return confusion_matrices(counts, classes, by).join(_scores_of_counts(counts, by, "fake", "real"), list(by))
+
+
 def confusion_matrix(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """(actual, predicted, n) for every ordered pair of classes, zero cells included.
 

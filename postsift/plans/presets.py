@@ -15,7 +15,7 @@ Every preset labels every test post.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +29,10 @@ from postsift.operators import bayes as NB
 from postsift.operators import features as FX
 from postsift.operators import metrics as M
 from postsift.operators.lexicon import process_tokens
-from postsift.operators.linear import log_spaced_cs
-from postsift.operators.logistic import logistic_cv
+from postsift.operators.linear import MAX_FITTING_ROWS, linear_svm, log_spaced_cs, logistic_cv, predict_with
 from postsift.operators.rows import dedup_keep_first
+from postsift.operators.text_model import fit_naive_bayes
+from postsift.plans.linear_jobs import tfidf_features
 from postsift.session import materialize, publish, state_path
 from postsift.sources.tables import (
     read_lemma_exceptions,
@@ -50,6 +51,7 @@ def process_text(
     cleaner: Callable[[Column], Column],
     extra_stop: tuple[str, ...] = (),
     out: str = "clean_text",
+    key: Sequence[str] = KEY,
 ) -> DataFrame:
     """Clean, drop stop words (every language) and ``extra_stop``, lemmatise, rejoin.
 
@@ -60,7 +62,7 @@ def process_text(
         tokens,
         "_tokens",
         "_tokens",
-        KEY,
+        key,
         stop_words=read_stop_words(spark, data_dir),
         extra_stop=extra_stop,
         lexicon=read_lemma_lexicon(spark, data_dir),
@@ -101,10 +103,8 @@ def fit_predict(
         te = FX.analyze(test.select("line_no", "post_id", "label", "doc"), "doc", KEY, english).drop("doc")
     rows = tr.select("line_no", "label")
     if features == "tfidf":
-        vocab = FX.fit_idf(tr, "terms", max_df)
-        model = NB.fit_multinomial_nb(rows, FX.tfidf_vectors(tr, KEY, "terms", vocab), KEY, vocab.where("kept").select("term"))
-        test_vectors = FX.tfidf_vectors(te, KEY, "terms", vocab)
-    elif features in ("counts", "bigrams"):
+        return fit_naive_bayes(tr, max_df).predict(te, KEY)
+    if features in ("counts", "bigrams"):
         vocab = FX.document_frequencies(tr, "terms").select("term")
         model = NB.fit_multinomial_nb(rows, FX.count_vectors(tr, KEY, "terms", vocab), KEY, vocab)
         test_vectors = FX.count_vectors(te, KEY, "terms", vocab)
@@ -118,32 +118,37 @@ def fit_predict(
 
 
 def compare_on_tfidf(
-    spark: SparkSession, data_dir: str, train: DataFrame, test: DataFrame, max_df: float, folds: int
+    spark: SparkSession,
+    data_dir: str,
+    train: DataFrame,
+    test: DataFrame,
+    max_df: float,
+    folds: int,
+    max_iter: int,
+    max_rows: int = MAX_FITTING_ROWS,
 ) -> dict[str, DataFrame]:
-    """Predictions of naive Bayes and of logistic regression, both fitted on the same TF-IDF features."""
+    """Predictions of naive Bayes and of logistic regression on TF-IDF of the same texts.
+
+    The logistic regression and its vocabulary are fitted on ``max_rows`` rows at most.
+    """
     english = FX.english_stop_words(read_stop_words(spark, data_dir))
-    tr = FX.analyze(train.select("line_no", "label", "doc"), "doc", KEY, english).drop("doc")
-    te = FX.analyze(test.select("line_no", "post_id", "label", "doc"), "doc", KEY, english).drop("doc")
-    vocab = FX.fit_idf(tr, "terms", max_df)
-    vectors = materialize(FX.tfidf_vectors(tr, KEY, "terms", vocab))
-    test_vectors = materialize(FX.tfidf_vectors(te, KEY, "terms", vocab))
-    rows = materialize(tr.select("line_no", "label"))
-    models = {
-        "naive_bayes": NB.fit_multinomial_nb(rows, vectors, KEY, vocab.where("kept").select("term")),
-        "logistic": logistic_cv(rows, vectors, folds, log_spaced_cs()).model,
-    }
+    tr = materialize(FX.analyze(train.select("line_no", "label", "doc"), "doc", KEY, english).drop("doc"))
+    te = materialize(FX.analyze(test.select("line_no", "post_id", "label", "doc"), "doc", KEY, english).drop("doc"))
+    features, test_features = tfidf_features(tr, te, max_df, max_rows)
+    logistic = logistic_cv(features, folds, log_spaced_cs(), max_iter).model
     return {
-        name: NB.predict(model, te.drop("terms"), test_vectors, KEY).select("line_no", "post_id", "label", "prediction")
-        for name, model in models.items()
+        "naive_bayes": fit_naive_bayes(tr, max_df).predict(te, KEY),
+        "logistic": predict_with(logistic, test_features).select("line_no", "post_id", "label", "prediction"),
     }
 
 
 def publish_results(spark: SparkSession, data_dir: str, preset: str, predictions: dict[str, DataFrame]) -> DataFrame:
-    """Publish every model's predictions and their scores; returns the predictions with their ``model``."""
+    """Publish every model's predictions, and its confusion matrix with its scores; returns the predictions with their ``model``."""
     stacked = reduce(DataFrame.unionByName, [p.withColumn("model", F.lit(m)) for m, p in predictions.items()])
     stored = publish(stacked, state_path(spark, "tables", f"{preset}_predictions", data_dir), ["model"])
-    by_model = {m: stored.where(F.col("model") == m) for m in predictions}
-    scores = preset_scores(by_model).withColumnRenamed("preset", "model")
+    counts = materialize(M.count_outcomes(stored, ["model"]))
+    classes = counts.select("label").union(counts.select("prediction")).distinct()
+    scores = M.matrices_with_scores(counts, classes, ["model"])
     publish(scores, state_path(spark, "tables", f"{preset}_scores", data_dir))
     return stored
 
@@ -173,9 +178,18 @@ def standard_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lowercased_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = process_text(spark, data_dir, _labelled_train(spark, data_dir), T.clean_lowercased, PUNCT_TOKENS)
-    keyed = train.withColumn("_raw_key", T.strip_urls("text"))
-    return dedup_keep_first(keyed.select("line_no", "post_id", "label", "clean_text", "_raw_key"), ["_raw_key"], "line_no")
+    """Labelled training rows, one per distinct text without links (earliest line), processed.
+
+    ``frequency`` counts the rows with that text, null for null text.  One aggregate both
+    counts and keeps the first row, so only kept texts are processed.
+    """
+    first = F.min_by(F.struct("line_no", "post_id", "label", "text"), "line_no")
+    kept = _labelled_train(spark, data_dir).groupBy(T.strip_urls("text").alias("_raw")).agg(
+        first.alias("_first"), F.count(F.lit(1)).alias("_rows")
+    )
+    rows = kept.select("_first.*", F.when(F.col("_raw").isNotNull(), F.col("_rows")).alias("frequency"))
+    done = process_text(spark, data_dir, rows, T.clean_lowercased, PUNCT_TOKENS)
+    return done.select("line_no", "post_id", "label", "frequency", "clean_text")
 
 
 def lowercased_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,21 +254,18 @@ def originals_variant(spark: SparkSession, data_dir: str, features: str) -> Data
     return fit_predict(spark, data_dir, originals_training(spark, data_dir), test, features, 0.2)
 
 
+def originals_svm(spark: SparkSession, data_dir: str, max_rows: int = MAX_FITTING_ROWS) -> DataFrame:
+    """Predictions of a linear SVM; it and its vocabulary are fitted on ``max_rows`` rows at most."""
+    english = FX.english_stop_words(read_stop_words(spark, data_dir))
+    train = originals_training(spark, data_dir)
+    train = FX.analyze(train.select("line_no", "label", "doc"), "doc", KEY, english).drop("doc")
+    test = _test(spark, data_dir).select("line_no", "post_id", "label", F.col("text").alias("doc"))
+    features, test_features = tfidf_features(train, FX.analyze(test, "doc", KEY, english).drop("doc"), 0.2, max_rows)
+    model = linear_svm(features.select("line_no", "label", "features"))
+    return predict_with(model, test_features).select("line_no", "post_id", "label", "prediction")
+
+
 def preset_scores(predictions: dict[str, DataFrame]) -> DataFrame:
     """Per preset: rows, accuracy, fake-positive counts and F1 for fake and real."""
-    stacked = None
-    for name, pred in predictions.items():
-        part = pred.select(F.lit(name).alias("preset"), "label", "prediction")
-        stacked = part if stacked is None else stacked.unionByName(part)
-    by = ("preset",)
-    acc = M.accuracy(stacked, by=by).select("preset", "rows", "accuracy")
-    fake = M.confusion_counts(stacked, "fake", by=by)
-    real = M.confusion_counts(stacked, "real", by=by).select(
-        "preset", M.f1_from_counts(F.col("tp"), F.col("fp"), F.col("fn")).alias("f1_real")
-    )
-    return (
-        acc.join(fake, on="preset")
-        .join(real, on="preset")
-        .withColumn("f1_fake", M.f1_from_counts(F.col("tp"), F.col("fp"), F.col("fn")))
-        .select("preset", "rows", "accuracy", "tp", "fp", "tn", "fn", "f1_fake", "f1_real")
-    )
+    stacked = [p.select(F.lit(name).alias("preset"), "label", "prediction") for name, p in predictions.items()]
+    return M.model_scores(reduce(DataFrame.unionByName, stacked), ["preset"])

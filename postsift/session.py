@@ -11,9 +11,13 @@ import hashlib
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A published table's log: which folder holds which batch (0 for tables written whole).
+LOG = "batch long, version string"
+
 # Settings every postsift job expects: adaptive execution re-plans joins and
 # shuffles at run time (broadcast of small sides, skew splits, coalescing).
 DEFAULT_CONF = {
@@ -75,6 +79,15 @@ def state_path(spark: SparkSession, kind: str, name: str, source: str) -> str:
     return f"{checkpoint_dir(spark)}/postsift/{kind}/{name}-{digest}"
 
 
+def _new_version() -> str:
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _log(spark: SparkSession, base: str, batch: int, version: str) -> None:
+    row = spark.createDataFrame([(batch, version)], LOG)
+    row.coalesce(1).write.mode("append").parquet(f"{base}/log")
+
+
 def publish(df: DataFrame, base: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table at ``base`` by ``df`` and return it read back.
 
@@ -82,19 +95,47 @@ def publish(df: DataFrame, base: str, partition_by: list[str] | None = None) ->
     the table's log name it.  Readers use the folder named last, so a run that stops
     halfway changes nothing for them and a rerun adds no row twice.
     """
-    spark = df.sparkSession
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = _new_version()
     df.write.partitionBy(*partition_by or []).parquet(f"{base}/versions/{version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(f"{base}/log")
-    return read_published(spark, base)
+    _log(df.sparkSession, base, 0, version)
+    return read_published(df.sparkSession, base)
 
 
 def read_published(spark: SparkSession, base: str) -> DataFrame:
     """The table that was last published at ``base``."""
-    version = spark.read.schema("version string").parquet(f"{base}/log").agg(F.max("version")).first()[0]
+    version = spark.read.schema(LOG).parquet(f"{base}/log").agg(F.max("version")).first()[0]
     return spark.read.parquet(f"{base}/versions/{version}")
 
 
+def is_published(spark: SparkSession, base: str) -> bool:
+    """Whether anything was ever published or appended at ``base``."""
+    try:
+        return not spark.read.schema(LOG).parquet(f"{base}/log").isEmpty()
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
+def append_batch(tables: dict[str, DataFrame], base: str, batch: int) -> None:
+    """Append a stream's batch to the tables below ``base``, all of them or none.
+
+    A batch that is tried again after a failure takes the place of the first try.
+    """
+    version = _new_version()
+    for name, df in tables.items():
+        df.write.parquet(f"{base}/{name}/version={version}")
+    _log(next(iter(tables.values())).sparkSession, base, batch, version)
+
+
+def read_batches(spark: SparkSession, base: str, name: str, last_before: int | None = None) -> DataFrame:
+    """All rows appended to the table ``name``, or only those of the last batch before ``last_before``."""
+    log = spark.read.schema(LOG).parquet(f"{base}/log").groupBy("batch").agg(F.max("version").alias("version"))
+    if last_before is not None:
+        log = log.where(F.col("batch") < last_before).orderBy(F.col("batch").desc()).limit(1)
+    return spark.read.parquet(f"{base}/{name}").join(log, "version", "left_semi").drop("version")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 

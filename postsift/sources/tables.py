@@ -24,6 +24,8 @@ POST_SCHEMA = (
     "line_no BIGINT, post_id BIGINT, text STRING, user_id BIGINT, username STRING, "
     "image_ids STRING, posted_at TIMESTAMP, label STRING"
 )
+EXPORT_LINE_TABLE = "post_file_lines"
+EXPORT_LINE_SCHEMA = "line_id BIGINT, file_name STRING, line_in_file BIGINT, line STRING"
 TRAIN_TABLE = "train_posts"
 TEST_TABLE = "test_posts"
 SPLIT_TABLES = {"train": TRAIN_TABLE, "test": TEST_TABLE}
@@ -75,4 +77,4 @@ def read_language_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "post_file_lines")
+    return read_table(spark, data_dir, EXPORT_LINE_TABLE)

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: cleaning, running counts, hourly volumes and scoring.
+"""Structured Streaming jobs: ingest, cleaning, running counts, hourly volumes and scoring.
 
 Sources are Parquet files read as they arrive.  Every query keeps its progress
 and state in a checkpoint under the shared checkpoint folder (one per job and
@@ -6,6 +6,8 @@ input), so a stop and a restart resume without loss.  Sinks only append:
 
 * stateless results go to Spark's file sink, whose commit log gives
   exactly-once output;
+* batches that a batch job works on, such as parsing and scoring, are appended under their
+  number, so a batch that is tried again takes the place of the first try;
 * stateful aggregates run in update mode and append each batch's changed
   rows with the batch id; the table's value for a key is the row of its
   latest batch, so a retried batch (same id, same rows) changes nothing.
@@ -13,19 +15,27 @@ input), so a stop and a restart resume without loss.  Sinks only append:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postsift.functions import retweets as R
-from postsift.functions.labels import event_key
-from postsift.operators import bayes as NB
+from postsift.functions.labels import event_key, remap_labels
 from postsift.operators import features as FX
+from postsift.operators.text_model import TextModel, fit_naive_bayes
 from postsift.plans import lexicon_jobs as LX
-from postsift.plans.bayes_jobs import multinomial_tfidf, training_terms
-from postsift.session import state_path
-from postsift.sources.tables import POST_SCHEMA, SPLIT_TABLES, read_stop_words, table_path
+from postsift.plans.bayes_jobs import training_terms
+from postsift.session import append_batch, is_published, materialize, read_batches, state_path
+from postsift.sources import exports as EX
+from postsift.sources.tables import (
+    EXPORT_LINE_SCHEMA,
+    EXPORT_LINE_TABLE,
+    POST_SCHEMA,
+    SPLIT_TABLES,
+    read_stop_words,
+    table_path,
+)
 
 
 def post_stream(spark: SparkSession, data_dir: str, split: str, files_per_batch: int | None = None) -> DataFrame:
@@ -63,6 +73,11 @@ def _run_update(df: DataFrame, path: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _run_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    query = df.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Read an update-mode table: for each key, the row of its latest batch."""
     table = spark.read.parquet(path)
@@ -126,27 +141,76 @@ def stream_hourly_event_volume(spark: SparkSession, data_dir: str, files_per_bat
 def stream_score_posts(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Score test posts as they arrive with naive Bayes fitted beforehand on training posts.
 
-    Each micro-batch is scored as a batch job against the fitted model, so a
-    prediction depends only on its row; rows of a retried batch are identical
-    and the table keeps one per line.
+    The model is fitted when the stream first starts and stored with its table; a restart
+    loads it, so later changes of the training posts change no prediction.
     """
-    model, vocab = multinomial_tfidf(training_terms(spark, data_dir), 0.05)
-    english = FX.english_stop_words(read_stop_words(spark, data_dir))
     table, checkpoint = _paths(spark, "score_posts", data_dir)
+    saved = f"{table}/model"
+    if not TextModel.is_saved(spark, saved):
+        fit_naive_bayes(training_terms(spark, data_dir), 0.05).save(saved)
+    model = TextModel.load(spark, saved)
+    english = FX.english_stop_words(read_stop_words(spark, data_dir))
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        docs = FX.analyze(batch.select("line_no", "label", "text"), "text", ("line_no",), english)
-        docs = docs.withColumn("label", F.when(F.col("label") == "humor", "fake").otherwise(F.col("label")))
-        vectors = FX.tfidf_vectors(docs, ("line_no",), "terms", vocab)
-        pred = NB.predict(model, docs.select("line_no", "label"), vectors, ("line_no",))
-        pred.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(table)
+        docs = FX.analyze(batch.select("line_no", remap_labels("label").alias("label"), "text"), "text", ("line_no",), english)
+        append_batch({"predictions": model.predict(docs.drop("text"), ("line_no",))}, table, batch_id)
 
-    query = (
-        post_stream(spark, data_dir, "test", files_per_batch)
-        .writeStream.foreachBatch(score)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return latest_per_key(spark, table, ["line_no"]).select("line_no", "label", "prediction")
+    _run_batches(post_stream(spark, data_dir, "test", files_per_batch), score, checkpoint)
+    return read_batches(spark, table, "predictions").select("line_no", "label", "prediction")
+
+
+def export_line_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw export lines read as a stream of Parquet files (``post_file_lines*.parquet``)."""
+    reader = spark.readStream.schema(EXPORT_LINE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(table_path(data_dir, EXPORT_LINE_TABLE).replace(".parquet", "*.parquet"))
+
+
+def stream_ingest_exports(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Parse export lines as they arrive into tables of valid and of quarantined records.
+
+    Lines must arrive in the order of ``line_id``.  A record whose quoted field is still
+    open at the end of a batch is stored beside the tables and goes on in the next batch.
+    It is final once another file begins; that of the last file counts as it stands when
+    the stream stops, and grows on if more lines come after a restart.
+    """
+    tables, checkpoint = _paths(spark, "ingest_exports", data_dir)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        lines = EX.clean_lines(batch)
+        if is_published(spark, tables):
+            begun = read_batches(spark, tables, "unfinished", last_before=batch_id)
+            lines = lines.unionByName(begun.withColumnRenamed("raw", "line"))
+        records = materialize(EX.cut_records(lines))
+        newest = batch.agg(F.max_by("file_name", "line_id")).first()[0]
+        # A batch without lines leaves the open record as it is.
+        unfinished = F.col("open") & F.col("file_name").eqNullSafe(F.coalesce(F.lit(newest), "file_name"))
+        parsed = EX.parse_records(records.where(~unfinished))
+        append_batch(
+            {
+                "records": EX.valid_records(parsed),
+                "quarantine": EX.quarantined_records(parsed),
+                "unfinished": records.where(unfinished).drop("open"),
+            },
+            tables,
+            batch_id,
+        )
+
+    _run_batches(export_line_stream(spark, data_dir, files_per_batch), ingest, checkpoint)
+    return ingested_records(spark, tables)
+
+
+def _with_last_record(spark: SparkSession, tables: str, name: str, part: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    last = EX.parse_records(read_batches(spark, tables, "unfinished", last_before=1 << 62))
+    return read_batches(spark, tables, name).unionByName(part(last))
+
+
+def ingested_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The valid records that a stream has written so far."""
+    return _with_last_record(spark, tables, "records", EX.valid_records).select(*EX.VALID_COLUMNS)
+
+
+def ingested_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """The invalid records that a stream has written so far, with the rule that each breaks."""
+    return _with_last_record(spark, tables, "quarantine", EX.quarantined_records)
