@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from postsift.llm.tables import read_documents, words_of
+from postsift.llm.tables import read_documents
 from postsift.session import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -167,12 +167,11 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_stream(docs: DataFrame, text: str = "text") -> DataFrame:
     """The training stream: documents with ``position`` (0 to 1), sorted by it over all partitions.
 
-    A document comes once for each pass.  Where only part of it is taken, its first
-    words are joined by blanks.
+    A document comes once for each pass, with its whole text.  The one at which its
+    source's target is reached comes if that ends nearer the target than leaving it out.
+    A column ``position`` that the documents have is replaced.
     """
     mixed = mix_sources(docs, text=text).select("row", "size", F.explode("passes").alias("pass"))
-    body = F.col("row").getField(text)
-    cut = F.array_join(F.slice(words_of(body), 1, F.col("pass.words").cast("int")), " ")
-    body = F.when(F.col("pass.words") < F.col("size"), cut).otherwise(body)
-    columns = [(body if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns]
-    return mixed.select(*columns, F.col("pass.time").alias("position")).orderBy("position")
+    whole = mixed.where(2 * F.col("pass.words") >= F.col("size"))
+    columns = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != "position"]
+    return whole.select(*columns, F.col("pass.time").alias("position")).orderBy("position")

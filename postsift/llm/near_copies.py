@@ -33,6 +33,15 @@ GROUP_SHINGLES = 1_000_000
 # Text whose signatures are compared in one bucket.  Near copies share many signatures
 # and are found once per bucket, so large buckets name each pair fewer times.
 BUCKET_BYTES = 64 << 20
+# Text of a batch whose shingles are held at once.
+PART_BYTES = 4 << 20
+
+
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut between rows, so that a part has little text unless a single text is long."""
+    for batch in batches:
+        for first, texts in slices(batch.column("text"), PART_BYTES):
+            yield batch.slice(first, len(texts))
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +173,7 @@ def possible_links(texts: DataFrame, shingle: int, alike: tuple[int, int]) -> Da
     buckets = part_count(texts, "text", BUCKET_BYTES)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             keys = batch.column("key").to_numpy()
             found, owner = signatures(*shingle_sets(batch.column("text"), shingle), edges, allotted, alike)
             keys = keys[owner]
@@ -317,7 +326,7 @@ def near_copies(
     texts = df.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             hashes, first = shingle_sets(batch.column("text"), shingle)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (hashes, mix(hashes))]
             digests = [pa.array((x[first[1:]] - x[first[:-1]]).view(np.int64)) for x in sums]
@@ -336,7 +345,7 @@ def near_copies(
     )
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             hashes, first = shingle_sets(batch.column("text"), shingle)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("group"), batch.column("key"), pa.array(np.diff(first)), lists(first, hashes.view(np.int64))],
@@ -367,9 +376,26 @@ def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first_copies(
-    docs: DataFrame, key: str = "doc_id", shingle: int = 3, similarity: float = 0.9
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, similarity: float = 0.9
 ) -> DataFrame:
-    """The documents but for those that have a near copy with a smaller key, with their own columns."""
-    found = near_copies(docs, key, shingle=shingle, similarity=similarity)
-    found = found.where(F.col(key) != F.col("component")).select(F.col(key).alias("dropped")).distinct()
-    return docs.join(found, F.col(f"`{key}`") == F.col("dropped"), "left_anti")
+    """The documents but for those that have a near copy with a smaller key, with their own columns.
+
+    Of rows with the same key and the same text one stays.  Rows with a null key are
+    compared like all others and come after those with a key.  Texts without words, or
+    null, are copies of nothing but a repeated row.
+    """
+    # A null key is replaced by a number made from the text, above all usual keys.
+    above = F.xxhash64(F.col(f"`{text}`")).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.coalesce(F.col(f"`{key}`").cast("long"), above).alias("key"),
+        F.col(f"`{text}`").alias("text"),
+    )
+    found = materialize(near_copies(rows, "key", "text", shingle=shingle, similarity=similarity))
+    kept = rows.join(found.where("key <> component").select("key").distinct(), "key", "left_anti")
+    repeated = found.where("key = component").groupBy("key").count().where("count > 1").select("key")
+    repeated = materialize(repeated)
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "key", "left_semi").dropDuplicates(["key", "text"])
+        kept = kept.join(repeated, "key", "left_anti").unionByName(once)
+    return kept.select("row.*")
