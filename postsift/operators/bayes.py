@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postsift.operators.features import explode_vectors
-from postsift.session import materialize
+from postsift.session import materialize, small_side
 
 
 @dataclass
@@ -122,9 +122,23 @@ def predict(
     decimals: int = 9,
     out: str = "prediction",
     empty_label: str | None = None,
+) -> DataFrame:
+    """Add ``out`` to every row of ``docs``: the class with the highest score for its ``vectors``."""
+    return predict_terms(model, docs, explode_vectors(vectors, key), key, decimals, out, empty_label)
+
+
+def predict_terms(
+    model: LinearModel,
+    docs: DataFrame,
+    weights: DataFrame,
+    key: Sequence[str],
+    decimals: int = 9,
+    out: str = "prediction",
+    empty_label: str | None = None,
 ) -> DataFrame:
     """Add ``out`` to every row of ``docs``: the class with the highest score.
 
+    ``weights`` has rows (key, term, weight); a term may have several, which add up.
     score(c) = bias(c) + sum_t x_t coef(c,t).  Scores are rounded to
     ``decimals`` before the arg-max; ties go to the alphabetically first class.
     With ``empty_label``, rows without any known feature get that label
@@ -134,9 +148,9 @@ def predict(
     per_term = model.coefs.groupBy("term").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("label", "coef"))), lambda e: e["coef"]).alias("coefs")
     )
+    # Where all coefficients fit into every task, texts add up their terms before any shuffle.
     contrib = (
-        explode_vectors(vectors, key)
-        .join(per_term, on="term")
+        weights.join(small_side(per_term), on="term")
         .groupBy(*key)
         .agg(F.array(*[F.sum(F.col("weight") * F.get("coefs", F.lit(i))) for i in range(len(labels))]).alias("_c"))
     )

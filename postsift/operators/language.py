@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from postsift.functions import patterns as P
 from postsift.functions import text as T
 from postsift.operators import bayes as NB
-from postsift.operators import features as FX
 from postsift.session import materialize
 
 UNKNOWN = "N/A"
@@ -59,8 +58,8 @@ def fit_language_profiles(samples: DataFrame, text: str = "text", lang: str = "l
     return materialize(probs.unionByName(priors))
 
 
-def profile_model(profiles: DataFrame) -> tuple[NB.LinearModel, DataFrame]:
-    """The scoring model of a profile table and its gram vocabulary.
+def profile_model(profiles: DataFrame) -> NB.LinearModel:
+    """The scoring model of a profile table.
 
     A gram unseen in a language scores ln(1 / (T(l) + V)) there.
     """
@@ -76,8 +75,7 @@ def profile_model(profiles: DataFrame) -> tuple[NB.LinearModel, DataFrame]:
     )
     coef = F.coalesce(F.col("log_prob"), F.log(F.lit(1.0) / (F.col("_t") + v)))
     bias = profiles.where(F.col("gram") == "").select(F.col("lang").alias("label"), F.col("log_prob").alias("bias"))
-    model = NB.LinearModel(materialize(bias), materialize(coefs.select("label", "term", coef.alias("coef"))))
-    return model, vocab
+    return NB.LinearModel(materialize(bias), materialize(coefs.select("label", "term", coef.alias("coef"))))
 
 
 def detect_language(docs: DataFrame, key: Sequence[str], text: str, profiles: DataFrame, out: str = "language") -> DataFrame:
@@ -86,7 +84,5 @@ def detect_language(docs: DataFrame, key: Sequence[str], text: str, profiles: Da
     score(l) = prior(l) + sum over grams (repeats counted) of log_prob(l, g);
     scores are rounded to 9 decimals and ties go to the smaller code.
     """
-    model, vocab = profile_model(profiles)
-    grams = docs.select(*key, char_grams(text).alias("_grams"))
-    vectors = FX.count_vectors(grams, key, "_grams", vocab)
-    return NB.predict(model, docs, vectors, key, out=out, empty_label=UNKNOWN)
+    grams = docs.select(*key, F.explode(char_grams(text)).alias("term"), F.lit(1.0).alias("weight"))
+    return NB.predict_terms(profile_model(profiles), docs, grams, key, out=out, empty_label=UNKNOWN)

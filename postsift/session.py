@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Rows up to which a side of a join is small enough to be sent to every executor.
+BROADCAST_ROWS = 200_000
 # A published table's log: which folder holds which batch (0 for tables written whole).
 LOG = "batch long, version string"
 
@@ -145,3 +147,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def small_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """Store ``df``, and mark it to be sent to every executor if it has at most ``most`` rows."""
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= most else stored
