@@ -2,9 +2,12 @@
 
 Sets that similar differ in few shingles.  Every shingle belongs to one of several
 segments by its hash; if there are more segments than differences, some segment is
-the same in both sets, and its hash is a signature that both have.  Segments without
-shingles say nothing, so there are some segments to spare: only a set with more empty
-segments than that has signatures for them too.
+the same in both sets, and its hash is a signature that both have.  A segment for which
+the signatures after the deletion of any one shingle are listed too still matches with
+one difference.  It counts for two, so there may be half as many segments, which hold
+twice as many shingles: texts that only share a passage then rarely have one in common.
+Segments without shingles say nothing, so there is something to spare: only a set with
+more of them than that has signatures for them too.
 
 Texts that share a signature are possible copies and are gathered into groups, in
 which the sets themselves are compared.  A group too large for one task is split
@@ -23,16 +26,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.llm.components import connected_components
-from postsift.llm.exchange import lists, part_count, received, send
+from postsift.llm.exchange import among, lists, received, send
 from postsift.llm.tables import read_documents
 from postsift.llm.words import hash_runs, hashed_words, mix, slices
 from postsift.session import materialize
 
 # Shingles in a group that one task compares.
 GROUP_SHINGLES = 1_000_000
-# Text whose signatures are compared in one bucket.  Near copies share many signatures
-# and are found once per bucket, so large buckets name each pair fewer times.
-BUCKET_BYTES = 64 << 20
+# Signatures compared in one bucket.  Near copies share many signatures and are found
+# once per bucket, so large buckets name each pair fewer times.
+BUCKET_SIGNATURES = 4_000_000
+# What segments are chosen for: so many other texts share passages with a text, and
+# differ from it by so many times what linked texts may.
+RELATED_TEXTS = 10
+RELATED_DIFFERENCES = 4
+# The last bit of a signature tells whether a shingle was deleted for it.
+ODD = np.uint64(1)
+EVEN = ~ODD
 # Text of a batch whose shingles are held at once.
 PART_BYTES = 4 << 20
 
@@ -85,38 +95,46 @@ def band_edges(largest: int, alike: tuple[int, int]) -> np.ndarray:
     return np.array(edges + [edges[-1] * t // s + 1])
 
 
-def allot_segments(least: int, most: int, texts: int, alike: tuple[int, int]) -> tuple[int, int]:
-    """Segments for pairs of sets of ``least`` to ``most`` shingles, and how many of them are to spare.
+def allot_segments(least: int, most: int, texts: int, alike: tuple[int, int]) -> tuple[int, int, int]:
+    """Segments for pairs of sets of ``least`` to ``most`` shingles, how many get deletions, and what is to spare.
 
-    The others outnumber the differences.  The choice is the cheapest one: signatures
-    of all texts, and the shingles of pairs that both have more empty segments than that.
+    A segment counts once, or twice if deletions are listed for it; together they count
+    more than the differences that linked sets may have, by what is to spare.  The choice
+    is the cheapest one: signatures of all texts, and the shingles of pairs that are
+    compared in vain, because they share passages or have too many weak segments.
     """
     s, t = alike
-    needed = 2 * most * (t - s) // (t + s) + 1
-
-    def cost(spare: int) -> float:
-        segments, empty = needed + spare, spare + 1
-        if empty >= segments:
-            return float(texts * segments)
-        # At most the number of ways to choose the empty segments times the chance of each.
-        ways = math.lgamma(segments + 1) - math.lgamma(empty + 1) - math.lgamma(segments - empty + 1)
-        chance = math.exp(min(0.0, ways + least * math.log1p(-empty / segments)))
-        return texts * segments + texts * (texts - 1) / 2 * chance**2 * most
-
-    best, spare = 0, 1
-    while texts * (needed + spare) < cost(best):
-        best = min(best, spare, key=cost)
-        spare += 1
-    return needed + best, best
+    differences = 2 * most * (t - s) // (t + s)
+
+    def cost(segments: int, spare: int) -> float:
+        doubled = differences + 1 + spare - segments
+        held = least / segments
+        signed = texts * (segments + most * doubled / segments)
+        weak = segments * math.exp(-held) * (1 + held * doubled / segments)
+        many = spare // 2 + 1 if doubled else spare + 1
+        chance = 1.0 if many <= weak else math.exp(many - weak + many * math.log(weak / many))
+        apart = RELATED_DIFFERENCES * (differences + 1) / segments
+        related = RELATED_TEXTS * math.exp(-apart) * (segments + doubled * apart)
+        return signed + texts * most * (related + (texts - 1) / 2 * chance**2)
+
+    options = []
+    for spare in {0, 1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64}:
+        total = differences + 1 + spare
+        fewest = (total + 1) // 2
+        options += [(fewest + (total - fewest) * part // 4, spare) for part in range(5)]
+    segments, spare = min(options, key=lambda option: (cost(*option), option))
+    return segments, differences + 1 + spare - segments, spare
 
 
 def signatures(
     hashes: np.ndarray, first: np.ndarray, edges: np.ndarray, allotted: np.ndarray, alike: tuple[int, int]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of all sets and the set that each is of.
+    """Signatures of all sets and the set that each is of; those of deletions are odd numbers, the others even.
 
-    ``allotted`` has the segments of each band, and those to spare.  A set takes part
-    in its own band and, if it is large enough for a link, in the next one.
+    ``allotted`` has what ``allot_segments`` chose for each band.  A set takes part in
+    its own band and, if it is large enough for a link, in the next one.  A segment is
+    weak if its signature may be that of no shingles: such signatures are only listed
+    for sets with more weak segments than there are to spare.
     """
     s, t = alike
     sizes = np.diff(first)
@@ -136,21 +154,52 @@ def signatures(
         high = np.bincount(at, weights=(value >> np.uint64(32)).astype(float), minlength=base[-1])
         total = (high.astype(np.uint64) << np.uint64(32)) + low.astype(np.uint64)
         owner = np.repeat(np.arange(len(sizes)), segments)
-        name = mix((band[owner] * (1 << 32) + np.arange(base[-1]) - base[owner]).astype(np.uint64))
-        filled = np.bincount(at, minlength=base[-1]) > 0
-        many_empty = np.bincount(owner[~filled], minlength=len(sizes)) > allotted[band, 1]
-        told = filled | many_empty[owner]
-        found.append(mix(total + name)[told])
-        owners.append(owner[told])
+        number = np.arange(base[-1]) - base[owner]
+        name = mix((band[owner] * (1 << 32) + number).astype(np.uint64))
+        held = np.bincount(at, minlength=base[-1])
+        doubled = number < allotted[band[owner], 1]
+        weak = np.where(held == 0, 1 + doubled, (held == 1) & doubled)
+        many_weak = np.bincount(owner, weights=weak, minlength=len(sizes)) > allotted[band, 2]
+        told = (held > 0) | many_weak[owner]
+        shorter = doubled[at] & ((held[at] > 1) | many_weak[row])
+        at, value, row = at[shorter], value[shorter], row[shorter]
+        found += [mix(total + name)[told] & EVEN, mix(total[at] - value + name[at]) | ODD]
+        owners += [owner[told], row]
     return np.concatenate(found), np.concatenate(owners)
 
 
-def _stars(marks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order by mark and key, whether each is the first of its mark, and the first key of its mark."""
+def _stars(marks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Marks and keys in order, the first key of each signature, whether a row is that first one, and if it is whole.
+
+    A signature is whole if some set has it without a deletion.  Two sets that both
+    get it by a deletion are no possible copies by that alone.
+    """
+    order = np.lexsort((keys, marks))
+    marks, keys = marks[order], keys[order]
+    signature = marks | ODD
+    new = np.append(True, signature[1:] != signature[:-1])[: len(marks)]
+    start = np.flatnonzero(new)[np.cumsum(new) - 1] if len(marks) else np.zeros(0, np.int64)
+    return marks, keys, keys[start], new, (marks[start] & ODD) == 0
+
+
+def _tied(marks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs that tie the sets of each whole signature to its first one, and the marks and keys left over.
+
+    A set is left over under the first one that it is tied to, which stands for both.
+    """
+    marks, keys, first, new, whole = _stars(marks, keys)
+    other = whole & (keys != first)
+    pairs = np.unique(np.stack([keys[other], first[other]]), axis=1) if other.any() else np.zeros((2, 0), np.int64)
+    left = new | ~whole
+    marks, keys = marks[left], keys[left]
+    tied, at = np.unique(pairs[0], return_index=True)
+    for _ in range(2):
+        known, place = among(keys, tied)
+        keys = np.where(known, pairs[1][at[place]], keys) if len(tied) else keys
     order = np.lexsort((keys, marks))
     marks, keys = marks[order], keys[order]
-    new = np.append(True, marks[1:] != marks[:-1])[: len(marks)]
-    return order, new, keys[np.flatnonzero(new)][np.cumsum(new) - 1] if len(keys) else keys
+    new = np.append(True, (marks[1:] != marks[:-1]) | (keys[1:] != keys[:-1]))[: len(marks)]
+    return pairs, marks[new], keys[new]
 
 
 def possible_links(texts: DataFrame, shingle: int, alike: tuple[int, int]) -> DataFrame:
@@ -169,19 +218,18 @@ def possible_links(texts: DataFrame, shingle: int, alike: tuple[int, int]) -> Da
     least = [max(1, int(a) * alike[0] // alike[1]) for a in edges]
     near = [sum(n for size, n in counts.items() if a * 0.9 <= size <= b) for a, b in zip(least, edges[1:], strict=False)]
     allotted = [allot_segments(a, int(b) - 1, n, alike) for a, b, n in zip(least, edges[1:], near, strict=False)]
-    allotted = np.array([*allotted, (1, 0)])
-    buckets = part_count(texts, "text", BUCKET_BYTES)
+    signed = sum(n * (m + d * b / m) for n, (m, d, _), b in zip(near, allotted, edges[1:], strict=False))
+    allotted = np.array([*allotted, (1, 0, 0)])
+    buckets = math.ceil(signed / BUCKET_SIGNATURES) or 1
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
             keys = batch.column("key").to_numpy()
             found, owner = signatures(*shingle_sets(batch.column("text"), shingle), edges, allotted, alike)
-            keys = keys[owner]
-            order, new, first = _stars(found, keys)
-            tied = np.unique(np.stack([keys[order][~new], first[~new]]), axis=1)
-            pair = mix(mix(tied[0].astype(np.uint64)) + tied[1].astype(np.uint64))
-            marks = np.concatenate([found[order][new], pair, pair])
-            keys = np.concatenate([first[new], tied[0], tied[1]])
+            tied, marks, keys = _tied(found, keys[owner])
+            pair = mix(mix(tied[0].astype(np.uint64)) + tied[1].astype(np.uint64)) & EVEN
+            marks = np.concatenate([marks, pair, pair])
+            keys = np.concatenate([keys, tied[0], tied[1]])
             packed = np.argsort(keys, kind="stable")  # like keys side by side pack well
             marks, keys = marks[packed], keys[packed]
             bucket = ((marks >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
@@ -190,9 +238,7 @@ def possible_links(texts: DataFrame, shingle: int, alike: tuple[int, int]) -> Da
 
     def tie(table: pa.Table) -> pa.Table:
         marks, keys = received(table, "marks", "keys")
-        order, new, first = _stars(marks, keys)
-        pairs = np.unique(np.stack([keys[order][~new], first[~new]]), axis=1)
-        pairs = pairs[:, pairs[0] != pairs[1]]
+        pairs, _, _ = _tied(marks.view(np.uint64), keys)
         return pa.Table.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
     marked = texts.mapInArrow(mark, "bucket int, marks array<long>, keys array<long>")
