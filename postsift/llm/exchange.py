@@ -34,7 +34,8 @@ def lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
 
 def send(rows_of: np.ndarray, rows: int, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
     """Gather values by the row that each goes to: the rows with any, and a column of arrays per input."""
-    order = np.argsort(rows_of, kind="stable")
+    # Numbers of 16 bits are sorted in one pass over their digits.
+    order = np.argsort(rows_of.astype(np.uint16) if rows <= 1 << 16 else rows_of, kind="stable")
     counts = np.bincount(rows_of, minlength=rows)
     used = np.flatnonzero(counts)
     offsets = np.concatenate([[0], np.cumsum(counts[used])])

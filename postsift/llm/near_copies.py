@@ -32,14 +32,16 @@ from postsift.llm.words import hash_runs, hashed_words, mix, slices
 from postsift.session import materialize
 
 # Shingles in a group that one task compares.
-GROUP_SHINGLES = 1_000_000
+GROUP_SHINGLES = 6_000_000
 # Signatures compared in one bucket.  Near copies share many signatures and are found
 # once per bucket, so large buckets name each pair fewer times.
 BUCKET_SIGNATURES = 4_000_000
-# What segments are chosen for: so many other texts share passages with a text, and
-# differ from it by so many times what linked texts may.
+# What segments are chosen for: so many other texts share passages with a text, with
+# this Jaccard similarity.
 RELATED_TEXTS = 10
-RELATED_DIFFERENCES = 4
+RELATED_SIMILARITY = 0.25
+# Work of comparing a shingle as a share of that of making and sending a signature.
+COMPARED = 0.1
 # The last bit of a signature tells whether a shingle was deleted for it.
 ODD = np.uint64(1)
 EVEN = ~ODD
@@ -54,6 +56,15 @@ def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, len(texts))
 
 
+def may_repeat(values: np.ndarray) -> np.ndarray:
+    """Whether each value occurs more than once; true for a few others too, as it is a quick sieve."""
+    ordered = np.sort(values)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    sieve = np.zeros(1 << 22, bool)
+    sieve[twice >> np.uint64(42)] = True
+    return sieve[values >> np.uint64(42)]
+
+
 def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashes of the runs of ``shingle`` words of all texts, and the first of each text (one more than texts)."""
     hashes, sizes = [np.zeros(0, np.uint64)], []
@@ -69,9 +80,12 @@ def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]
             found.append(hash_runs(words, length)[first[short]] if len(short) else hash_runs(words[:0], 1))
             rows.append(short)
         found, row = np.concatenate(found), np.concatenate(rows)
-        order = np.lexsort((found, row))
+        order = np.argsort(row, kind="stable")
         found, row = found[order], row[order]
-        new = np.append(True, (found[1:] != found[:-1]) | (row[1:] != row[:-1]))[: len(found)]
+        new = np.ones(len(found), bool)
+        at = np.flatnonzero(may_repeat(mix(found + mix(row.astype(np.uint64)))))
+        at = at[np.lexsort((found[at], row[at]))]
+        new[at[1:][(found[at[1:]] == found[at[:-1]]) & (row[at[1:]] == row[at[:-1]])]] = False
         hashes.append(found[new])
         sizes.append(np.bincount(row[new], minlength=len(part)))
     return np.concatenate(hashes), np.concatenate([[0], np.cumsum(np.concatenate(sizes) if sizes else [])]).astype(int)
@@ -113,15 +127,17 @@ def allot_segments(least: int, most: int, texts: int, alike: tuple[int, int]) ->
         weak = segments * math.exp(-held) * (1 + held * doubled / segments)
         many = spare // 2 + 1 if doubled else spare + 1
         chance = 1.0 if many <= weak else math.exp(many - weak + many * math.log(weak / many))
-        apart = RELATED_DIFFERENCES * (differences + 1) / segments
+        apart = 2 * held * (1 - RELATED_SIMILARITY) / (1 + RELATED_SIMILARITY)
         related = RELATED_TEXTS * math.exp(-apart) * (segments + doubled * apart)
-        return signed + texts * most * (related + (texts - 1) / 2 * chance**2)
+        # Groups stay small while a text is tied to less than one other in vain.
+        in_vain = related / max(1 - related, 1 / max(texts, 1))
+        return signed + texts * most * (COMPARED * in_vain + (texts - 1) / 2 * chance**2)
 
     options = []
     for spare in {0, 1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 64}:
         total = differences + 1 + spare
         fewest = (total + 1) // 2
-        options += [(fewest + (total - fewest) * part // 4, spare) for part in range(5)]
+        options += [(fewest + (total - fewest) * part // 8, spare) for part in range(9)]
     segments, spare = min(options, key=lambda option: (cost(*option), option))
     return segments, differences + 1 + spare - segments, spare
 
@@ -168,38 +184,41 @@ def signatures(
     return np.concatenate(found), np.concatenate(owners)
 
 
-def _stars(marks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Marks and keys in order, the first key of each signature, whether a row is that first one, and if it is whole.
-
-    A signature is whole if some set has it without a deletion.  Two sets that both
-    get it by a deletion are no possible copies by that alone.
-    """
-    order = np.lexsort((keys, marks))
-    marks, keys = marks[order], keys[order]
-    signature = marks | ODD
-    new = np.append(True, signature[1:] != signature[:-1])[: len(marks)]
-    start = np.flatnonzero(new)[np.cumsum(new) - 1] if len(marks) else np.zeros(0, np.int64)
-    return marks, keys, keys[start], new, (marks[start] & ODD) == 0
+def _distinct(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    new = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[: len(a)]
+    return a[new], b[new]
 
 
-def _tied(marks: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs that tie the sets of each whole signature to its first one, and the marks and keys left over.
+def tie_first(marks: np.ndarray, keys: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray, np.ndarray]:
+    """Distinct pairs that tie the sets of each signature to its first one, and the signatures and keys left over.
 
-    A set is left over under the first one that it is tied to, which stands for both.
+    Two sets that both get a signature by a deletion are no possible copies by that
+    alone, so only a signature that some set has without one ties others to that set.
+    If there is none yet, all sets are left over; one that is tied to another set by
+    some other signature is left over under that one's key, which stands for both.
     """
-    marks, keys, first, new, whole = _stars(marks, keys)
+    shared = may_repeat(marks | ODD)
+    alone = marks[~shared], keys[~shared]
+    order = np.lexsort((keys[shared], marks[shared]))
+    marks, keys = marks[shared][order], keys[shared][order]
+    new = np.append(True, (marks[1:] | ODD) != (marks[:-1] | ODD))[: len(marks)]
+    start = np.flatnonzero(new)[np.cumsum(new) - 1] if len(marks) else np.zeros(0, np.int64)
+    whole, first = (marks[start] & ODD) == 0, keys[start]
     other = whole & (keys != first)
-    pairs = np.unique(np.stack([keys[other], first[other]]), axis=1) if other.any() else np.zeros((2, 0), np.int64)
-    left = new | ~whole
-    marks, keys = marks[left], keys[left]
+    pairs = _distinct(keys[other], first[other])
+    open_marks, open_keys = marks[~whole], keys[~whole]
     tied, at = np.unique(pairs[0], return_index=True)
-    for _ in range(2):
-        known, place = among(keys, tied)
-        keys = np.where(known, pairs[1][at[place]], keys) if len(tied) else keys
-    order = np.lexsort((keys, marks))
-    marks, keys = marks[order], keys[order]
-    new = np.append(True, (marks[1:] != marks[:-1]) | (keys[1:] != keys[:-1]))[: len(marks)]
-    return pairs, marks[new], keys[new]
+    known, place = among(open_keys, tied)
+    open_keys[known] = pairs[1][at[place[known]]]
+    open_marks, open_keys = _distinct(open_marks, open_keys)
+    new &= whole
+    return (
+        pairs,
+        np.concatenate([alone[0], marks[new], open_marks]),
+        np.concatenate([alone[1], keys[new], open_keys]),
+    )
 
 
 def possible_links(texts: DataFrame, shingle: int, alike: tuple[int, int]) -> DataFrame:
@@ -226,22 +245,25 @@ def possible_links(texts: DataFrame, shingle: int, alike: tuple[int, int]) -> Da
         for batch in parts(batches):
             keys = batch.column("key").to_numpy()
             found, owner = signatures(*shingle_sets(batch.column("text"), shingle), edges, allotted, alike)
-            tied, marks, keys = _tied(found, keys[owner])
+            tied, marks, keys = tie_first(found, keys[owner])
             pair = mix(mix(tied[0].astype(np.uint64)) + tied[1].astype(np.uint64)) & EVEN
             marks = np.concatenate([marks, pair, pair])
             keys = np.concatenate([keys, tied[0], tied[1]])
-            packed = np.argsort(keys, kind="stable")  # like keys side by side pack well
-            marks, keys = marks[packed], keys[packed]
-            bucket = ((marks >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
-            used, columns = send(bucket, buckets, marks.view(np.int64), keys)
-            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *columns], ["bucket", "marks", "keys"])
+            # The upper bits choose the bucket; inside it the other 40 tell signatures apart
+            # but for a few, and what is tied by mistake is compared later on.
+            bucket = ((marks >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
+            low, high = marks.astype(np.uint32).view(np.int32), (marks >> np.uint64(32)).astype(np.uint8).view(np.int8)
+            used, columns = send(bucket, buckets, low, high, keys)
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *columns], ["bucket", "low", "high", "keys"])
 
     def tie(table: pa.Table) -> pa.Table:
-        marks, keys = received(table, "marks", "keys")
-        pairs, _, _ = _tied(marks.view(np.uint64), keys)
+        low, high, keys = received(table, "low", "high", "keys")
+        low = low.astype(np.int32).view(np.uint32).astype(np.uint64)
+        marks = (high.astype(np.int8).view(np.uint8).astype(np.uint64) << np.uint64(56)) | ((low & EVEN) << np.uint64(24))
+        pairs, _, _ = tie_first(marks | (low & ODD), keys)
         return pa.Table.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    marked = texts.mapInArrow(mark, "bucket int, marks array<long>, keys array<long>")
+    marked = texts.mapInArrow(mark, "bucket int, low array<int>, high array<tinyint>, keys array<long>")
     return marked.groupBy("bucket").applyInArrow(tie, "a long, b long")
 
 
@@ -317,12 +339,15 @@ def _split(groups: DataFrame, alike: tuple[int, int]) -> tuple[DataFrame, DataFr
     met = F.when(F.col("linked"), F.slice("tokens", 1, size - F.floor(size * s / (t + s)).cast("int"))).otherwise(
         F.col("tokens")
     )
-    smaller = compared.select("group", "key", "n", "tokens", "linked", F.explode(met).alias("token")).withColumn(
-        "group", F.xxhash64("group", "token")
+    smaller = compared.select(F.col("group").alias("whole"), "key", "linked", F.explode(met).alias("token")).select(
+        "whole", "key", "linked", F.xxhash64("whole", "token").alias("group")
     )
     open_groups = smaller.groupBy("group").agg(F.count("*").alias("members"), F.min("linked").alias("all_linked"))
     open_groups = open_groups.where("members > 1 AND NOT all_linked").select("group")
-    return links, materialize(smaller.join(open_groups, "group").select("group", "key", "n", "tokens"))
+    # Only keys are dealt to the smaller groups; the sets follow for those that stay open.
+    members = smaller.join(open_groups, "group").select("whole", "group", "key")
+    sets = compared.select(F.col("group").alias("whole"), "key", "n", "tokens")
+    return links, materialize(members.join(sets, ["whole", "key"]).select("group", "key", "n", "tokens"))
 
 
 def link_groups(
@@ -352,6 +377,58 @@ def link_groups(
         sizes = groups.groupBy("group").agg(F.sum(F.size("tokens")).alias("shingles"), F.count("*").alias("members"))
 
 
+def list_sets(texts: DataFrame, shingle: int) -> DataFrame:
+    """The set of each text: ``group``, ``key``, its size ``n`` and its ``tokens``."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches):
+            hashes, first = shingle_sets(batch.column("text"), shingle)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("group"), batch.column("key"), pa.array(np.diff(first)), lists(first, hashes.view(np.int64))],
+                ["group", "key", "n", "tokens"],
+            )
+
+    return texts.select("group", "key", "text").mapInArrow(list_shingles, "group long, key long, n long, tokens array<long>")
+
+
+def rare_links(sets: DataFrame, alike: tuple[int, int]) -> DataFrame:
+    """Pairs ``a``, ``b`` of keys that connect all sets with a common token among their rarest.
+
+    Linked sets differ in so few tokens that the rarest ones of both, one more than a
+    linked set may lack, have one in common.  Passages of many texts are not rare.
+    """
+    s, t = alike
+    sets = materialize(sets.withColumn("id", F.monotonically_increasing_id()))
+    tokens = sets.select("id", "key", "n", F.explode("tokens").alias("token"))
+    common = tokens.groupBy("token").count().where("count > 1")
+    ranked = tokens.join(common, "token").groupBy("id", "key", "n")
+    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("shared"))
+    # Tokens that no other set has come first and take up a part of the rarest.
+    room = F.size("shared") + 1 - F.ceil(F.col("n") * s / t - 1e-6).cast("int")
+    rare = ranked.where(room > 0).select("key", F.explode(F.slice("shared", 1, room)).alias("rare"))
+    rare = materialize(rare.select("key", F.col("rare.token").alias("token")))
+    return rare.join(rare.groupBy("token").agg(F.min("key").alias("b")), "token").select(F.col("key").alias("a"), "b")
+
+
+def possible_groups(texts: DataFrame, classes: DataFrame, shingle: int, alike: tuple[int, int], most: int) -> DataFrame:
+    """Groups that hold all links: ``node``, ``component`` and ``n`` of the first text of each class.
+
+    Long texts have many segments and share one by chance if they share passages.
+    Groups that grow large by that are told apart by their rarest shingles.
+    """
+    found = connected_components(possible_links(texts, shingle, alike))
+    groups = materialize(found.join(classes, F.col("node") == F.col("first")).select("node", "component", "n"))
+    sizes = groups.groupBy("component").agg(F.sum("n").alias("shingles"), F.count("*").alias("members"))
+    large = materialize(sizes.where((F.col("shingles") > most) & (F.col("members") > 2)).select("component"))
+    if large.isEmpty():
+        return groups
+    inside = materialize(groups.join(large, "component").select("node", "component", "n"))
+    nodes = inside.select(F.col("node").alias("key"), F.col("component").alias("group")).distinct()
+    found = connected_components(rare_links(list_sets(texts.join(nodes, "key"), shingle), alike))
+    finer = inside.select("node", "n").join(found, "node").select("node", "component", "n")
+    return materialize(groups.join(large, "component", "left_anti").select("node", "component", "n").union(finer))
+
+
 def near_copies(
     df: DataFrame,
     key: str = "doc_id",
@@ -384,22 +461,13 @@ def near_copies(
     usable = sets.where("key IS NOT NULL AND n > 0")
     classes = materialize(usable.groupBy("d1", "d2").agg(F.min("key").alias("first"), F.min("n").alias("n")))
     known = texts.where("key IS NOT NULL AND text IS NOT NULL")
-    groups = connected_components(possible_links(known, shingle, alike))
-    members = groups.join(classes, F.col("node") == F.col("first")).select("node", "component", "n")
+    members = possible_groups(known, classes, shingle, alike, most)
     sizes = members.groupBy(F.col("component").alias("group")).agg(
         F.sum("n").alias("shingles"), F.count("*").alias("members")
     )
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches):
-            hashes, first = shingle_sets(batch.column("text"), shingle)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("group"), batch.column("key"), pa.array(np.diff(first)), lists(first, hashes.view(np.int64))],
-                ["group", "key", "n", "tokens"],
-            )
-
     gathered = known.join(members, F.col("key") == F.col("node")).select(F.col("component").alias("group"), "key", "text")
-    gathered = gathered.mapInArrow(list_shingles, "group long, key long, n long, tokens array<long>")
+    gathered = list_sets(gathered, shingle)
     linked = connected_components(link_groups(gathered, sizes, alike, most))
     # Stored, so that Spark can split the rows of a text with very many copies in the join.
     named = materialize(
