@@ -10,8 +10,9 @@ Segments without shingles say nothing, so there is something to spare: only a se
 more of them than that has signatures for them too.
 
 Texts that share a signature are possible copies and are gathered into groups, in
-which the sets themselves are compared.  A group too large for one task is split
-around one of its members, without losing a link.
+which the sets themselves are compared.  Large groups are first told apart by their
+rarest shingles.  One that is still too large for one task is split around one of its
+members.  Neither loses a link.
 """
 
 from __future__ import annotations
