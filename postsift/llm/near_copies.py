@@ -11,14 +11,17 @@ more of them than that has signatures for them too.
 
 Texts that share a signature are possible copies and are gathered into groups, in
 which the sets themselves are compared.  Large groups are first told apart by their
-rarest shingles.  One that is still too large for one task is split around one of its
-members.  Neither loses a link.
+rarest shingles.  Where signatures would outnumber the shingles themselves, as they do
+when linked sets may differ in much, all texts are told apart by their rarest shingles
+at once.  A group that is still too large for one task is split around one of its
+members.  None of this loses a link.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 
 from postsift.llm.components import connected_components
 from postsift.llm.exchange import among, lists, received, send
-from postsift.llm.tables import read_documents
+from postsift.llm.tables import read_documents, small_side
 from postsift.llm.words import hash_runs, hashed_words, mix, slices
 from postsift.session import materialize
 
@@ -222,12 +225,18 @@ def tie_first(marks: np.ndarray, keys: np.ndarray) -> tuple[tuple[np.ndarray, np
     )
 
 
-def possible_links(texts: DataFrame, shingle: int, alike: tuple[int, int]) -> DataFrame:
-    """Pairs ``a``, ``b`` of keys that connect all texts with a common signature.
+@dataclass
+class Plan:
+    """Size bands and the segments allotted to each, with about how many signatures and shingles all texts have."""
 
-    Within a batch, texts with a common signature are tied to the first of them and
-    only that one is passed on, so a signature of very many texts stays small.
-    """
+    edges: np.ndarray
+    allotted: np.ndarray
+    signatures: float
+    shingles: float
+
+
+def plan_segments(texts: DataFrame, shingle: int, alike: tuple[int, int]) -> Plan:
+    """Choose segments for the texts by how many there are of each size."""
     n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
     n_shingles = F.greatest(n_words - (shingle - 1), F.lit(1))
     # Sizes in steps of about a tenth serve to estimate how many texts are in a band.
@@ -239,8 +248,32 @@ def possible_links(texts: DataFrame, shingle: int, alike: tuple[int, int]) -> Da
     near = [sum(n for size, n in counts.items() if a * 0.9 <= size <= b) for a, b in zip(least, edges[1:], strict=False)]
     allotted = [allot_segments(a, int(b) - 1, n, alike) for a, b, n in zip(least, edges[1:], near, strict=False)]
     signed = sum(n * (m + d * b / m) for n, (m, d, _), b in zip(near, allotted, edges[1:], strict=False))
-    allotted = np.array([*allotted, (1, 0, 0)])
-    buckets = math.ceil(signed / BUCKET_SIGNATURES) or 1
+    return Plan(edges, np.array([*allotted, (1, 0, 0)]), signed, sum(size * n for size, n in counts.items()))
+
+
+def deal(numbers: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Send 64-bit numbers with their owners to buckets, a row for each.
+
+    The upper bits choose the bucket; inside it the other 40 tell numbers apart but for
+    a few, and what is tied by mistake is compared later on.
+    """
+    bucket = ((numbers >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
+    low, high = numbers.astype(np.uint32).view(np.int32), (numbers >> np.uint64(32)).astype(np.uint8).view(np.int8)
+    used, columns = send(bucket, buckets, low, high, owners)
+    return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *columns], ["bucket", "low", "high", "keys"])
+
+
+DEALT = "bucket int, low array<int>, high array<tinyint>, keys array<long>"
+
+
+def possible_links(texts: DataFrame, shingle: int, alike: tuple[int, int], plan: Plan) -> DataFrame:
+    """Pairs ``a``, ``b`` of keys that connect all texts with a common signature.
+
+    Within a batch, texts with a common signature are tied to the first of them and
+    only that one is passed on, so a signature of very many texts stays small.
+    """
+    edges, allotted = plan.edges, plan.allotted
+    buckets = math.ceil(plan.signatures / BUCKET_SIGNATURES) or 1
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
@@ -250,12 +283,7 @@ def possible_links(texts: DataFrame, shingle: int, alike: tuple[int, int]) -> Da
             pair = mix(mix(tied[0].astype(np.uint64)) + tied[1].astype(np.uint64)) & EVEN
             marks = np.concatenate([marks, pair, pair])
             keys = np.concatenate([keys, tied[0], tied[1]])
-            # The upper bits choose the bucket; inside it the other 40 tell signatures apart
-            # but for a few, and what is tied by mistake is compared later on.
-            bucket = ((marks >> np.uint64(40)) % np.uint64(buckets)).astype(np.int64)
-            low, high = marks.astype(np.uint32).view(np.int32), (marks >> np.uint64(32)).astype(np.uint8).view(np.int8)
-            used, columns = send(bucket, buckets, low, high, keys)
-            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *columns], ["bucket", "low", "high", "keys"])
+            yield deal(marks, keys, buckets)
 
     def tie(table: pa.Table) -> pa.Table:
         low, high, keys = received(table, "low", "high", "keys")
@@ -264,7 +292,7 @@ def possible_links(texts: DataFrame, shingle: int, alike: tuple[int, int]) -> Da
         pairs, _, _ = tie_first(marks | (low & ODD), keys)
         return pa.Table.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    marked = texts.mapInArrow(mark, "bucket int, low array<int>, high array<tinyint>, keys array<long>")
+    marked = texts.mapInArrow(mark, DEALT)
     return marked.groupBy("bucket").applyInArrow(tie, "a long, b long")
 
 
@@ -392,23 +420,63 @@ def list_sets(texts: DataFrame, shingle: int) -> DataFrame:
     return texts.select("group", "key", "text").mapInArrow(list_shingles, "group long, key long, n long, tokens array<long>")
 
 
-def rare_links(sets: DataFrame, alike: tuple[int, int]) -> DataFrame:
-    """Pairs ``a``, ``b`` of keys that connect all sets with a common token among their rarest.
-
-    Linked sets differ in so few tokens that the rarest ones of both, one more than a
+def digests(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The sum of each set's hashes: equal for equal sets."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])
+    return (sums[first[1:]] - sums[first[:-1]]).view(np.int64)
+
+
+def deal_shingles(texts: pa.Array, shingle: int, buckets: int) -> pa.RecordBatch:
+    """Send every shingle of the texts to its bucket with the digest of its set; equal sets are sent once."""
+    hashes, first = shingle_sets(texts, shingle)
+    sets = digests(hashes, first)
+    once = np.zeros(len(sets), bool)
+    once[np.unique(sets, return_index=True)[1]] = True
+    used = np.repeat(once, np.diff(first))
+    return deal(hashes[used], np.repeat(sets, np.diff(first))[used], buckets)
+
+
+def rank_shared(table: pa.Table) -> pa.Table:
+    """For each set of a bucket, numbers for those of its shingles that other sets have too, the rarest lowest."""
+    low, high, sets = received(table, "low", "high", "keys")
+    tokens = low.astype(np.int32).view(np.uint32).astype(np.uint64)
+    tokens |= high.astype(np.int8).view(np.uint8).astype(np.uint64) << np.uint64(32)
+    tokens = mix(tokens + (np.uint64(table.column("bucket")[0].as_py()) << np.uint64(40)))
+    shared = may_repeat(tokens)
+    tokens, sets = _distinct(tokens[shared], sets[shared])  # equal sets of other batches count once
+    _, place, count = np.unique(tokens, return_inverse=True, return_counts=True)
+    count = count[place]
+    # The upper bits have the count in steps of about a tenth, the others tell shingles apart.
+    ranks = (np.log2(count) * 8).astype(np.int64) << 55 | (tokens >> np.uint64(9)).astype(np.int64)
+    ranks, sets = ranks[count > 1], sets[count > 1]
+    order = np.argsort(sets, kind="stable")
+    owners, begins = np.unique(sets[order], return_index=True)
+    return pa.Table.from_arrays([pa.array(owners), lists(np.append(begins, len(sets)), ranks[order])], ["d1", "ranks"])
+
+
+def rare_links(texts: DataFrame, classes: DataFrame, shingle: int, alike: tuple[int, int]) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect the first texts of all ``classes`` with a common shingle among their rarest.
+
+    Linked sets differ in so few shingles that the rarest ones of both, one more than a
     linked set may lack, have one in common.  Passages of many texts are not rare.
+    Shingles are sent once, and only those that several sets have come back.
     """
     s, t = alike
-    sets = materialize(sets.withColumn("id", F.monotonically_increasing_id()))
-    tokens = sets.select("id", "key", "n", F.explode("tokens").alias("token"))
-    common = tokens.groupBy("token").count().where("count > 1")
-    ranked = tokens.join(common, "token").groupBy("id", "key", "n")
-    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("shared"))
-    # Tokens that no other set has come first and take up a part of the rarest.
-    room = F.size("shared") + 1 - F.ceil(F.col("n") * s / t - 1e-6).cast("int")
-    rare = ranked.where(room > 0).select("key", F.explode(F.slice("shared", 1, room)).alias("rare"))
-    rare = materialize(rare.select("key", F.col("rare.token").alias("token")))
-    return rare.join(rare.groupBy("token").agg(F.min("key").alias("b")), "token").select(F.col("key").alias("a"), "b")
+    buckets = math.ceil((classes.agg(F.sum("n")).first()[0] or 0) / BUCKET_SIGNATURES) or 1
+
+    def send_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches):
+            yield deal_shingles(batch.column("text"), shingle, buckets)
+
+    dealt = texts.select("text").mapInArrow(send_sets, DEALT)
+    ranked = dealt.groupBy("bucket").applyInArrow(rank_shared, "d1 long, ranks array<long>")
+    ranked = ranked.groupBy("d1").agg(F.sort_array(F.flatten(F.collect_list("ranks"))).alias("ranks")).join(classes, "d1")
+    # Shingles that no other set has come first and take up a part of the rarest.  One more
+    # is taken in case two shingles of a set were taken for the same.
+    room = F.size("ranks") + 2 - F.ceil(F.col("n") * s / t - 1e-6).cast("int")
+    rare = ranked.where(room > 0).select(F.col("first").alias("a"), F.explode(F.slice("ranks", 1, room)).alias("rank"))
+    rare = materialize(rare)
+    return rare.join(rare.groupBy("rank").agg(F.min("a").alias("b")), "rank").select("a", "b")
 
 
 def possible_groups(texts: DataFrame, classes: DataFrame, shingle: int, alike: tuple[int, int], most: int) -> DataFrame:
@@ -417,16 +485,21 @@ def possible_groups(texts: DataFrame, classes: DataFrame, shingle: int, alike: t
     Long texts have many segments and share one by chance if they share passages.
     Groups that grow large by that are told apart by their rarest shingles.
     """
-    found = connected_components(possible_links(texts, shingle, alike))
-    groups = materialize(found.join(classes, F.col("node") == F.col("first")).select("node", "component", "n"))
+    members = classes.select(F.col("first").alias("node"), "n")
+    plan = plan_segments(texts, shingle, alike)
+    if plan.signatures > plan.shingles:
+        found = connected_components(rare_links(texts, classes, shingle, alike))
+        return materialize(members.join(found, "node").select("node", "component", "n"))
+    found = connected_components(possible_links(texts, shingle, alike, plan))
+    groups = materialize(members.join(found, "node").select("node", "component", "n"))
     sizes = groups.groupBy("component").agg(F.sum("n").alias("shingles"), F.count("*").alias("members"))
     large = materialize(sizes.where((F.col("shingles") > most) & (F.col("members") > 2)).select("component"))
     if large.isEmpty():
         return groups
-    inside = materialize(groups.join(large, "component").select("node", "component", "n"))
-    nodes = inside.select(F.col("node").alias("key"), F.col("component").alias("group")).distinct()
-    found = connected_components(rare_links(list_sets(texts.join(nodes, "key"), shingle), alike))
-    finer = inside.select("node", "n").join(found, "node").select("node", "component", "n")
+    inside = materialize(groups.join(large, "component").select("node", "n"))
+    nodes = inside.select(F.col("node").alias("first"))
+    found = connected_components(rare_links(texts, classes.join(nodes, "first", "left_semi"), shingle, alike))
+    finer = inside.join(found, "node").select("node", "component", "n")
     return materialize(groups.join(large, "component", "left_anti").select("node", "component", "n").union(finer))
 
 
@@ -452,11 +525,8 @@ def near_copies(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
             hashes, first = shingle_sets(batch.column("text"), shingle)
-            sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (hashes, mix(hashes))]
-            digests = [pa.array((x[first[1:]] - x[first[:-1]]).view(np.int64)) for x in sums]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(np.diff(first)), *digests], ["key", "n", "d1", "d2"]
-            )
+            sums = [pa.array(digests(x, first)) for x in (hashes, mix(hashes))]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(np.diff(first)), *sums], ["key", "n", "d1", "d2"])
 
     sets = materialize(texts.mapInArrow(describe, "key long, n long, d1 long, d2 long"))
     usable = sets.where("key IS NOT NULL AND n > 0")
@@ -467,7 +537,7 @@ def near_copies(
         F.sum("n").alias("shingles"), F.count("*").alias("members")
     )
 
-    gathered = known.join(members, F.col("key") == F.col("node")).select(F.col("component").alias("group"), "key", "text")
+    gathered = known.join(small_side(members), F.col("key") == F.col("node")).select(F.col("component").alias("group"), "key", "text")
     gathered = list_sets(gathered, shingle)
     linked = connected_components(link_groups(gathered, sizes, alike, most))
     # Stored, so that Spark can split the rows of a text with very many copies in the join.
