@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsift.functions import text as T
@@ -12,7 +12,7 @@ from postsift.operators import metrics as M
 from postsift.operators.text_model import TextModel, fit_naive_bayes
 from postsift.plans import presets as PR
 from postsift.plans.ingest_jobs import parsed_exports
-from postsift.session import publish, state_path
+from postsift.session import materialize, publish, state_path
 from postsift.sources import exports as EX
 from postsift.sources.tables import read_export_lines, read_splits, read_stop_words
 
@@ -26,7 +26,7 @@ def _terms(spark: SparkSession, data_dir: str, posts: DataFrame, key: tuple[str,
 
 def save_standard_model(spark: SparkSession, data_dir: str) -> TextModel:
     """Fit the standard preset's naive Bayes on the training posts; returns the stored copy."""
-    docs = _terms(spark, data_dir, PR.standard_training(spark, data_dir))
+    docs = _terms(spark, data_dir, materialize(PR.standard_training(spark, data_dir)))
     return fit_naive_bayes(docs, 0.05).save(state_path(spark, "models", "standard", data_dir))
 
 
@@ -99,7 +99,7 @@ def prediction_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     fake over real.
     """
     model = save_standard_model(spark, data_dir)
-    docs = _terms(spark, data_dir, PR.standard_test(spark, data_dir))
+    docs = _terms(spark, data_dir, materialize(PR.standard_test(spark, data_dir)))
     labels = [r["label"] for r in model.classes.orderBy("label").collect()]
     # A class without training rows has the same share for every term.
     unseen = -F.log(F.lit(float(max(1, model.terms.count()))))
@@ -108,8 +108,14 @@ def prediction_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.get("coefs", F.lit(labels.index(label))) if label in labels else unseen
 
     weight = F.col("count") * F.col("idf")
-    terms = FX.term_counts(docs, PR.KEY, "terms").join(model.terms, "term")
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*PR.KEY)))
-    evidence = terms.select(*PR.KEY, "term", (weight / length * (log_prob("fake") - log_prob("real"))).alias("evidence"))
+    terms = FX.join_terms(FX.term_counts(docs, PR.KEY, "terms"), model.terms)
+    lead = (log_prob("fake") - log_prob("real")).alias("lead")
+    # The terms of a post stay together until the end, so only posts are shuffled and joined.
+    posts = terms.groupBy(*PR.KEY).agg(
+        F.collect_list(F.struct("term", weight.alias("weight"), lead)).alias("_terms"),
+        F.sqrt(F.sum(weight * weight)).alias("_length"),
+    )
     found = model.predict(docs, PR.KEY).select(*PR.KEY, "label", "prediction")
-    return evidence.join(found, list(PR.KEY)).select("line_no", "term", "label", "prediction", "evidence")
+    rows = posts.join(found, list(PR.KEY)).select("line_no", "label", "prediction", "_length", F.inline("_terms"))
+    evidence = F.col("weight") / F.col("_length") * F.col("lead")
+    return rows.select("line_no", "term", "label", "prediction", evidence.alias("evidence"))
