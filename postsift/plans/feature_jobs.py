@@ -64,10 +64,8 @@ def top_terms_by_label(spark: SparkSession, data_dir: str, k: int = 20, max_df:
     docs = _train_docs(spark, data_dir)
     vocab = FX.fit_idf(docs, "terms", max_df)
     labelled = docs.where(F.col("label").isNotNull()).select(*KEY, remap_labels("label").alias("label"), "terms")
-    weights = FX.explode_vectors(FX.tfidf_vectors(labelled, KEY, "terms", vocab), KEY)
-    totals = weights.join(labelled.select(*KEY, "label"), on=list(KEY)).groupBy("label", "term").agg(
-        F.sum("weight").alias("total_weight")
-    )
+    weights = FX.explode_vectors(FX.tfidf_vectors(labelled, (*KEY, "label"), "terms", vocab), ["label"])
+    totals = weights.groupBy("label", "term").agg(F.sum("weight").alias("total_weight"))
     w = Window.partitionBy("label").orderBy(F.col("total_weight").desc(), F.col("term").asc())
     ranked = totals.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k)
