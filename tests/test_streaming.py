@@ -135,7 +135,9 @@ def test_batch_tried_again_replaces_itself(spark):
 def test_running_stream_keeps_its_model(spark):
     data_dir, later = _split_input(2)
     before = BJ.naive_bayes_predictions(spark, os.path.join(data_root(), "sf0.001"))
-    shutil.copy(os.path.join(data_root(), "sf0.001", "train_posts.parquet"), data_dir)
+    source = os.path.join(data_root(), "sf0.001", "train_posts.parquet")
+    # Only the content: the test data may be read-only, and the copy is written again below.
+    shutil.copyfile(source, os.path.join(data_dir, "train_posts.parquet"))
     SJ.stream_score_posts(spark, data_dir)
     # The training table is replaced by a far smaller one before the other test posts arrive.
     smaller = pq.read_table(os.path.join(data_dir, "train_posts.parquet")).slice(0, 10)
