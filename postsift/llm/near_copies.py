@@ -436,8 +436,11 @@ def deal_shingles(texts: pa.Array, shingle: int, buckets: int) -> pa.RecordBatch
     return deal(hashes[used], np.repeat(sets, np.diff(first))[used], buckets)
 
 
-def rank_shared(table: pa.Table) -> pa.Table:
-    """For each set of a bucket, numbers for those of its shingles that other sets have too, the rarest lowest."""
+def rank_shared(table: pa.Table, homes: int) -> pa.Table:
+    """Number those shingles of a bucket that several sets have, the rarest lowest, and send them to their sets.
+
+    Every set has one of ``homes``, where its numbers from all buckets meet.
+    """
     low, high, sets = received(table, "low", "high", "keys")
     tokens = low.astype(np.int32).view(np.uint32).astype(np.uint64)
     tokens |= high.astype(np.int8).view(np.uint8).astype(np.uint64) << np.uint64(32)
@@ -449,7 +452,15 @@ def rank_shared(table: pa.Table) -> pa.Table:
     # The upper bits have the count in steps of about a tenth, the others tell shingles apart.
     ranks = (np.log2(count) * 8).astype(np.int64) << 55 | (tokens >> np.uint64(9)).astype(np.int64)
     ranks, sets = ranks[count > 1], sets[count > 1]
-    order = np.argsort(sets, kind="stable")
+    home = (mix(sets.view(np.uint64)) % np.uint64(homes)).astype(np.int64)
+    used, columns = send(home, homes, sets, ranks)
+    return pa.Table.from_arrays([pa.array(used.astype(np.int32)), *columns], ["home", "sets", "ranks"])
+
+
+def gather_ranks(table: pa.Table) -> pa.Table:
+    """One row for each set of a home: its digest and the numbers of its shared shingles, the rarest first."""
+    sets, ranks = received(table, "sets", "ranks")
+    order = np.lexsort((ranks, sets))
     owners, begins = np.unique(sets[order], return_index=True)
     return pa.Table.from_arrays([pa.array(owners), lists(np.append(begins, len(sets)), ranks[order])], ["d1", "ranks"])
 
@@ -468,9 +479,12 @@ def rare_links(texts: DataFrame, classes: DataFrame, shingle: int, alike: tuple[
         for batch in parts(batches):
             yield deal_shingles(batch.column("text"), shingle, buckets)
 
+    def rank(table: pa.Table) -> pa.Table:
+        return rank_shared(table, buckets)
+
     dealt = texts.select("text").mapInArrow(send_sets, DEALT)
-    ranked = dealt.groupBy("bucket").applyInArrow(rank_shared, "d1 long, ranks array<long>")
-    ranked = ranked.groupBy("d1").agg(F.sort_array(F.flatten(F.collect_list("ranks"))).alias("ranks")).join(classes, "d1")
+    ranked = dealt.groupBy("bucket").applyInArrow(rank, "home int, sets array<long>, ranks array<long>")
+    ranked = ranked.groupBy("home").applyInArrow(gather_ranks, "d1 long, ranks array<long>").join(classes, "d1")
     # Shingles that no other set has come first and take up a part of the rarest.  One more
     # is taken in case two shingles of a set were taken for the same.
     room = F.size("ranks") + 2 - F.ceil(F.col("n") * s / t - 1e-6).cast("int")
