@@ -54,9 +54,11 @@ def bag_of_words_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def char_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Character bigram counts of both splits over the training bigram vocabulary."""
-    docs = read_splits(spark, data_dir).select(*KEY, FX.char_bigram_terms("text").alias("terms"))
-    vocab = FX.document_frequencies(docs.where(F.col("split") == "train"), "terms")
-    return FX.term_count_rows(docs, KEY, "terms", vocab).withColumnRenamed("term", "bigram")
+    bigrams = FX.char_bigram_terms("text")
+    # Counting first leaves each post with few rows for the vocabulary.
+    train = FX.term_counts(read_posts(spark, data_dir, "train"), [], bigrams)
+    vocab = train.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    return FX.term_count_rows(read_splits(spark, data_dir), KEY, bigrams, vocab).withColumnRenamed("term", "bigram")
 
 
 def top_terms_by_label(spark: SparkSession, data_dir: str, k: int = 20, max_df: float = MAX_DF) -> DataFrame:
